@@ -81,9 +81,14 @@ def nested_discounts(cat: Catalog, product_id: int | None = None) -> DataFrame:
     )
 
 
+def supplier_dimension(cat: Catalog) -> DataFrame:
+    """Supplier names, broadcast when small; checked once per loaded catalog."""
+    return cat.memo("supplier_dimension", lambda: broadcast_if_small(cat.supplier.select("id_supplier", "name")))
+
+
 def variant_supplier_prices(cat: Catalog) -> DataFrame:
     """Supplier price rows of known suppliers, with the supplier's name; product-level rows included."""
-    suppliers = broadcast_if_small(cat.supplier.select("id_supplier", "name"))
+    suppliers = supplier_dimension(cat)
     return cat.product_supplier.join(suppliers, "id_supplier").select(
         "id_product_supplier",
         "id_product_attribute",
@@ -103,8 +108,7 @@ def supplier_price_lists(cat: Catalog, variant_ids: DataFrame | None = None) ->
     rows = cat.product_supplier.where(F.col("id_product_attribute") != 0)
     if variant_ids is not None:
         rows = rows.join(variant_ids, "id_product_attribute", "left_semi")
-    suppliers = broadcast_if_small(cat.supplier.select("id_supplier", "name"))
-    named = rows.join(suppliers, "id_supplier")
+    named = rows.join(supplier_dimension(cat), "id_supplier")
     element = F.struct(*[F.col(c) for c in SUPPLIER_PRICE_COLUMNS])
     return nest(
         named,

@@ -95,6 +95,16 @@ def brands(cat: Catalog) -> DataFrame:
     return cat.manufacturer.select("id_manufacturer", F.col("name").alias("brand"))
 
 
+def brand_dimension(cat: Catalog) -> DataFrame:
+    """The brand names, broadcast when small; checked once per loaded catalog."""
+    return cat.memo("brand_dimension", lambda: broadcast_if_small(brands(cat)))
+
+
+def category_dimension(cat: Catalog) -> DataFrame:
+    """The chosen category slugs, broadcast when small; checked once per loaded catalog."""
+    return cat.memo("category_dimension", lambda: broadcast_if_small(category_pick(cat)))
+
+
 def product_stock_pick(cat: Catalog) -> DataFrame:
     """The stock figure of every product with stock rows (``product_id``, ``available_stock``)."""
     return stock_pick(cat).withColumnRenamed("id_product", "product_id")
@@ -108,15 +118,13 @@ def product_text_pick(cat: Catalog) -> DataFrame:
 def product_brand(cat: Catalog) -> DataFrame:
     """``product_id``, ``brand`` for the products whose brand id is a known brand."""
     p = cat.product.select("id_product", "id_manufacturer")
-    return p.join(broadcast_if_small(brands(cat)), "id_manufacturer").select(
-        F.col("id_product").alias("product_id"), "brand"
-    )
+    return p.join(brand_dimension(cat), "id_manufacturer").select(F.col("id_product").alias("product_id"), "brand")
 
 
 def product_category_slug(cat: Catalog) -> DataFrame:
     """``product_id``, ``category_slug``: the default category's slug of each product that has one."""
     p = cat.product.select("id_product", "id_category_default")
-    c = broadcast_if_small(category_pick(cat))
+    c = category_dimension(cat)
     return p.join(c, p.id_category_default == c.id_category).select(
         F.col("id_product").alias("product_id"), "category_slug"
     )
@@ -128,7 +136,15 @@ def product_cover_image(cat: Catalog) -> DataFrame:
 
 
 def product_parts(cat: Catalog, product_id: int | None = None) -> DataFrame:
-    """Exported products with every field the feed needs, keyed by ``id_product``."""
+    """Exported products with every field the feed needs, keyed by ``id_product``.
+
+    The same DataFrame is returned for repeated calls on one loaded catalog, so
+    a plan that uses it twice shares its shuffles.
+    """
+    return cat.memo(f"product_parts:{product_id}", lambda: _product_parts(cat, product_id))
+
+
+def _product_parts(cat: Catalog, product_id: int | None) -> DataFrame:
     p = _products(cat, product_id).select(
         "id_product",
         "id_manufacturer",
@@ -139,9 +155,9 @@ def product_parts(cat: Catalog, product_id: int | None = None) -> DataFrame:
         "reference",
         "active",
     )
-    categories = broadcast_if_small(category_pick(cat))
+    categories = category_dimension(cat)
     joined = (
-        p.join(broadcast_if_small(brands(cat)), "id_manufacturer")
+        p.join(brand_dimension(cat), "id_manufacturer")
         .join(categories, p.id_category_default == categories.id_category)
         .join(stock_pick(cat), "id_product")
         .join(text_pick(cat), "id_product")
@@ -220,7 +236,7 @@ def product_join_distinct(cat: Catalog) -> DataFrame:
         cat.category_lang.select("id_category", F.col("link_rewrite").alias("category_slug")).distinct()
     )
     joined = (
-        p.join(broadcast_if_small(brands(cat)), "id_manufacturer")
+        p.join(brand_dimension(cat), "id_manufacturer")
         .join(categories, p.id_category_default == categories.id_category)
         .join(stock.withColumnRenamed("quantity", "available_stock"), "id_product")
         .join(texts.withColumnRenamed("name", "title").withColumnRenamed("link_rewrite", "productlangrewrite"), "id_product")
@@ -256,7 +272,7 @@ def product_rows_by_language(cat: Catalog) -> DataFrame:
         ).select(F.col("id_category"), F.col("id_lang").alias("category_lang"), F.col("link_rewrite").alias("category_slug"))
     )
     joined = (
-        p.join(broadcast_if_small(brands(cat)), "id_manufacturer")
+        p.join(brand_dimension(cat), "id_manufacturer")
         .join(stock_pick(cat), "id_product")
         .join(cover_image(cat), "id_product")
         .join(texts, "id_product")

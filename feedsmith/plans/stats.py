@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsmith.operators.joins import broadcast_if_small
-from feedsmith.plans.pricing import product_discounts
+from feedsmith.plans.pricing import product_discounts, supplier_dimension
 from feedsmith.plans.products import product_parts
 from feedsmith.plans.variants import names_per_variant, sorted_image_ids
 from feedsmith.sources.catalog import Catalog
@@ -22,10 +21,9 @@ from feedsmith.sources.schema import FEED_LANGUAGE
 def _variant_stats(cat: Catalog, exported: DataFrame, language: str | int = FEED_LANGUAGE) -> DataFrame:
     v = cat.product_attribute.select("id_product_attribute", "id_product", "image_ids").join(exported, "id_product")
     names = names_per_variant(cat, language).select("id_product_attribute", F.lit(True).alias("named"))
-    suppliers = broadcast_if_small(cat.supplier.select("id_supplier"))
     supplier_counts = (
         cat.product_supplier.where(F.col("id_product_attribute") != 0)
-        .join(suppliers, "id_supplier")
+        .join(supplier_dimension(cat).select("id_supplier"), "id_supplier")
         .groupBy("id_product_attribute")
         .agg(F.count(F.lit(1)).alias("n_supplier_prices"))
     )

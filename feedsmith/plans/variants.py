@@ -73,13 +73,19 @@ def attribute_names(cat: Catalog, language: str | int | None = FEED_LANGUAGE) ->
     return names
 
 
+def attribute_dimension(cat: Catalog, language: str | int | None = FEED_LANGUAGE) -> DataFrame:
+    """Attribute texts of one language (or all), broadcast when small; checked once per catalog."""
+    key = f"attribute_dimension:{language}"
+    if language is None:
+        return cat.memo(key, lambda: broadcast_if_small(attribute_names(cat, None)))
+    return cat.memo(key, lambda: broadcast_if_small(attribute_names(cat, language).drop("id_lang")))
+
+
 def names_per_variant(
     cat: Catalog, language: str | int = FEED_LANGUAGE, variant_ids: DataFrame | None = None
 ) -> DataFrame:
     """``id_product_attribute``, ``name`` for the variants that have at least one named attribute."""
-    named = linked_attributes(cat, variant_ids).join(
-        broadcast_if_small(attribute_names(cat, language).drop("id_lang")), "id_attribute"
-    )
+    named = linked_attributes(cat, variant_ids).join(attribute_dimension(cat, language), "id_attribute")
     return (
         named.where(F.col("name").isNotNull())
         .groupBy("id_product_attribute")
@@ -96,7 +102,7 @@ def variant_names(cat: Catalog, language: str | int = FEED_LANGUAGE) -> DataFram
 def variant_names_by_language(cat: Catalog, languages: tuple[int, ...] | None = None) -> DataFrame:
     """One row per variant and shop language: ``id_product_attribute``, ``id_lang``, ``name``."""
     langs = languages or tuple(sorted(LANGUAGE_IDS.values()))
-    named = linked_attributes(cat).join(broadcast_if_small(attribute_names(cat, None)), "id_attribute")
+    named = linked_attributes(cat).join(attribute_dimension(cat, None), "id_attribute")
     names = (
         named.where(F.col("name").isNotNull())
         .groupBy("id_product_attribute", "id_lang")
@@ -112,9 +118,9 @@ def variant_names_by_language(cat: Catalog, languages: tuple[int, ...] | None =
 def variant_attribute_pairs(cat: Catalog, language: str | int = FEED_LANGUAGE) -> DataFrame:
     """The distinct variant-attribute links with the attribute's name in the feed language."""
     pairs = cat.product_attribute_combination.select("id_product_attribute", "id_attribute").distinct()
-    return pairs.join(
-        broadcast_if_small(attribute_names(cat, language).drop("id_lang")), "id_attribute", "left"
-    ).select("id_product_attribute", "id_attribute", "name")
+    return pairs.join(attribute_dimension(cat, language), "id_attribute", "left").select(
+        "id_product_attribute", "id_attribute", "name"
+    )
 
 
 def exported_variants(cat: Catalog, product_id: int | None = None) -> DataFrame:
@@ -148,7 +154,12 @@ def image_element(id_image: Column, slug: Column) -> Column:
 def images_list(image_ids: Column | str = "image_ids", slug: Column | str = "productlangrewrite") -> Column:
     """The ``images`` list of a variant, built in place from its own ``image_ids``."""
     s = F.col(slug) if isinstance(slug, str) else slug
-    return F.transform(sorted_image_ids(image_ids), lambda i: image_element(i, s))
+    return image_elements(sorted_image_ids(image_ids), s)
+
+
+def image_elements(sorted_ids: Column, slug: Column) -> Column:
+    """The ``image`` elements of a list of image ids, linked with the product's slug."""
+    return F.transform(sorted_ids, lambda i: image_element(i, slug))
 
 
 def variant_images(cat: Catalog) -> DataFrame:

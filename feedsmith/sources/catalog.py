@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from feedsmith.sources.schema import BASE_NAMES, TABLES, Table
@@ -26,13 +27,26 @@ class CatalogError(ValueError):
 
 
 class Catalog:
-    """The catalog tables of one shop, by base name (``product``, ``image``, ...)."""
+    """The catalog tables of one shop, by base name (``product``, ``image``, ...).
+
+    ``memo`` keeps values derived from the tables once per loaded catalog (such
+    as the size checks of dimension tables), so one plan does not repeat them.
+    """
 
     def __init__(self, tables: dict[str, DataFrame], extended: bool = True):
         self.tables = dict(tables)
         self.extended = extended
+        self._memo: dict[str, object] = {}
+
+    def memo(self, key: str, make: Callable[[], object]):
+        """The value stored under ``key``, made by ``make()`` the first time."""
+        if key not in self._memo:
+            self._memo[key] = make()
+        return self._memo[key]
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
         tables = self.__dict__.get("tables", {})
         if name in tables:
             return tables[name]
@@ -132,11 +146,38 @@ def load_catalog(
             return f"{base}/{prefix}{name}{ext}"
 
         def read(name: str) -> DataFrame:
-            return spark.read.format(fmt).load(describe(name))
+            path = describe(name)
+            schema = _file_schema(spark, fmt, path)
+            wanted = {c.name.lower() for c in TABLES[name].columns}
+            fields = [f for f in schema.fields if f.name.lower() in wanted]
+            if not fields:
+                return spark.read.format(fmt).schema(schema).load(path)
+            return spark.read.format(fmt).schema(T.StructType(fields)).load(path)
 
     return load_tables(read, table_names(extended), extended, describe)
 
 
+# Schemas of the files read in this process, by (format, path, modification
+# time): the footers of an unchanged dataset are read once per session.
+_SCHEMAS: dict[tuple[str, str, int], T.StructType] = {}
+
+
+def _modification_time(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        raise CatalogError(f"catalog table {path} does not exist")
+    return int(fs.getFileStatus(p).getModificationTime())
+
+
+def _file_schema(spark: SparkSession, fmt: str, path: str) -> T.StructType:
+    key = (fmt, path, _modification_time(spark, path))
+    if key not in _SCHEMAS:
+        _SCHEMAS[key] = spark.read.format(fmt).load(path).schema
+    return _SCHEMAS[key]
+
+
 def table_row_counts(catalog: Catalog) -> DataFrame:
     """One row per loaded table: ``table_name`` (base name) and ``rows``, its row count.
 
