@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedsmith.functions.ids import parse_product_id
 from feedsmith.plans import checks, diff, feed, pricing, products, stats, variants
 from feedsmith.sinks import xml
-from feedsmith.sources.catalog import DEFAULT_PREFIX, Catalog, load_catalog, table_row_counts
+from feedsmith.sources.catalog import DEFAULT_PREFIX, Catalog, load_catalog, load_table, table_row_counts
 from feedsmith.storage import job_dir, new_run_name
 from feedsmith.streaming import (
     current_table,
@@ -268,7 +268,7 @@ def stream_variant_names(
     work = work_dir or f"{job_dir(spark, 'stream_variant_names')}/{new_run_name()}"
     glob = file_glob if file_glob is not None else f"{prefix}product_attribute_combination*"
     links = read_table_stream(spark, location, "product_attribute_combination", glob)
-    texts = load_catalog(spark, location, prefix=prefix, extended=False).attribute_lang
+    texts = load_table(spark, location, "attribute_lang", prefix)
     query = start_changelog(variant_name_updates(links, texts), f"{work}/checkpoint", f"{work}/table")
     query.awaitTermination()
     return current_table(spark, f"{work}/table", ["id_product_attribute"]).select("id_product_attribute", "name")

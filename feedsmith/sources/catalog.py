@@ -111,6 +111,17 @@ def load_tables(
     return Catalog(tables, extended)
 
 
+def load_table(
+    spark: SparkSession,
+    location: str | None,
+    base: str,
+    prefix: str = DEFAULT_PREFIX,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Read one catalog table with its declared types, as :func:`load_catalog` does."""
+    return _reader(spark, location, prefix, fmt, None, True, [base])[base]
+
+
 def load_catalog(
     spark: SparkSession,
     location: str | None,
@@ -131,6 +142,10 @@ def load_catalog(
     The basic feed (``extended=False``) needs neither ``wholesale_price`` nor the
     discount and supplier tables, so those are not read.
     """
+    return _reader(spark, location, prefix, fmt, suffix, extended, table_names(extended))
+
+
+def _reader(spark, location, prefix, fmt, suffix, extended, names) -> Catalog:
     if fmt == "table":
         def read(name: str) -> DataFrame:
             qualified = f"{location}.{prefix}{name}" if location else f"{prefix}{name}"
@@ -154,7 +169,7 @@ def load_catalog(
                 return spark.read.format(fmt).schema(schema).load(path)
             return spark.read.format(fmt).schema(T.StructType(fields)).load(path)
 
-    return load_tables(read, table_names(extended), extended, describe)
+    return load_tables(read, names, extended, describe)
 
 
 # Schemas of the files read in this process, by (format, path, modification
