@@ -34,7 +34,7 @@ def _catalog(spark: SparkSession, location: str, extended: bool = True, prefix:
 
 def catalog_scan(spark: SparkSession, location: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Read all twelve tables with their declared types; one row per table with its row count."""
-    return table_row_counts(_catalog(spark, location, True, prefix))
+    return table_row_counts(_catalog(spark, location, True, prefix).load_all())
 
 
 # Products.

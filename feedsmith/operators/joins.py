@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,3 +22,23 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def fit_for_broadcast(tables: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> dict[str, bool]:
+    """Size checks of several tables in one job: name -> at most ``max_rows`` rows.
+
+    Each table contributes at most ``max_rows + 1`` rows to the check, and the
+    job returns one small row per table.
+    """
+    if not tables:
+        return {}
+    parts = [
+        df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
+        for name, df in tables.items()
+    ]
+    return {r["name"]: r["n"] <= max_rows for r in reduce(DataFrame.unionByName, parts).collect()}
+
+
+def sized_broadcast(df: DataFrame, small: bool) -> DataFrame:
+    """``df`` marked for broadcast when its size check passed, else unchanged."""
+    return F.broadcast(df) if small else df

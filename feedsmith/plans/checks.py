@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsmith.functions.xmltext import has_xml_forbidden, strip_xml_forbidden
-from feedsmith.operators.joins import broadcast_if_small
+from feedsmith.operators.joins import fit_for_broadcast, sized_broadcast
 from feedsmith.sources.catalog import Catalog
 
 
@@ -38,10 +38,14 @@ def orphan_child_rows(cat: Catalog) -> DataFrame:
     """
     products = _keys(cat.product, "id_product", "__id")
     variants = _keys(cat.product_attribute, "id_product_attribute", "__id")
-    brands = broadcast_if_small(_keys(cat.manufacturer, "id_manufacturer", "__id"))
-    categories = broadcast_if_small(_keys(cat.category_lang, "id_category", "__id"))
-    attributes = broadcast_if_small(_keys(cat.attribute_lang, "id_attribute", "__id"))
-    suppliers = broadcast_if_small(_keys(cat.supplier, "id_supplier", "__id"))
+    dims = {
+        "brands": _keys(cat.manufacturer, "id_manufacturer", "__id"),
+        "categories": _keys(cat.category_lang, "id_category", "__id"),
+        "attributes": _keys(cat.attribute_lang, "id_attribute", "__id"),
+        "suppliers": _keys(cat.supplier, "id_supplier", "__id"),
+    }
+    small = fit_for_broadcast(dims)
+    brands, categories, attributes, suppliers = (sized_broadcast(dims[k], small[k]) for k in dims)
     images = _keys(cat.image, "id_image", "__id")
 
     p = cat.product

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsmith.operators.joins import broadcast_if_small
+from feedsmith.plans.dimensions import dimension
 from feedsmith.operators.nest import attach, nest
 from feedsmith.plans.products import exported_product_slugs
 from feedsmith.sources.catalog import Catalog
@@ -82,8 +82,8 @@ def nested_discounts(cat: Catalog, product_id: int | None = None) -> DataFrame:
 
 
 def supplier_dimension(cat: Catalog) -> DataFrame:
-    """Supplier names, broadcast when small; checked once per loaded catalog."""
-    return cat.memo("supplier_dimension", lambda: broadcast_if_small(cat.supplier.select("id_supplier", "name")))
+    """Supplier names, broadcast when their size check passed."""
+    return dimension(cat, "supplier")
 
 
 def variant_supplier_prices(cat: Catalog) -> DataFrame:

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsmith.functions.links import deeplink, image_link
-from feedsmith.operators.joins import broadcast_if_small
+from feedsmith.operators.joins import broadcast_if_small, fit_for_broadcast, sized_broadcast
 from feedsmith.operators.pick import asc, desc, first_per_key
+from feedsmith.plans.dimensions import brands, category_pick, dimension
 from feedsmith.sources.catalog import Catalog
 
 # Output columns of a product, in feed order.  ``wholesale_price`` is only in
@@ -77,32 +78,19 @@ def text_pick(cat: Catalog) -> DataFrame:
     )
 
 
-def category_pick(cat: Catalog) -> DataFrame:
-    """``id_category``, ``category_slug``: the chosen text row of each category."""
-    c = cat.category_lang.select("id_category", "id_lang", "link_rewrite")
-    return first_per_key(c, ["id_category"], ["id_lang", "link_rewrite"]).select(
-        "id_category", F.col("link_rewrite").alias("category_slug")
-    )
-
-
 def cover_image(cat: Catalog) -> DataFrame:
     """``id_product``, ``id_image``: the lowest image id of each product."""
     return cat.image.groupBy("id_product").agg(F.min("id_image").alias("id_image"))
 
 
-def brands(cat: Catalog) -> DataFrame:
-    """``id_manufacturer``, ``brand``: the brand names as stored."""
-    return cat.manufacturer.select("id_manufacturer", F.col("name").alias("brand"))
-
-
 def brand_dimension(cat: Catalog) -> DataFrame:
-    """The brand names, broadcast when small; checked once per loaded catalog."""
-    return cat.memo("brand_dimension", lambda: broadcast_if_small(brands(cat)))
+    """The brand names, broadcast when their size check passed."""
+    return dimension(cat, "brand")
 
 
 def category_dimension(cat: Catalog) -> DataFrame:
-    """The chosen category slugs, broadcast when small; checked once per loaded catalog."""
-    return cat.memo("category_dimension", lambda: broadcast_if_small(category_pick(cat)))
+    """The chosen category slugs, broadcast when their size check passed."""
+    return dimension(cat, "category")
 
 
 def product_stock_pick(cat: Catalog) -> DataFrame:
@@ -296,19 +284,18 @@ def dropped_products_report(cat: Catalog) -> DataFrame:
     def keys(df: DataFrame, key: str, flag: str) -> DataFrame:
         return df.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
+    dims = {
+        "brands": keys(cat.manufacturer, "id_manufacturer", "has_brand"),
+        "categories": keys(cat.category_lang, "id_category", "has_category_text").withColumnRenamed(
+            "id_category", "id_category_default"
+        ),
+    }
+    small = fit_for_broadcast(dims)
     flagged = (
         p.join(keys(cat.stock_available, "id_product", "has_stock"), "id_product", "left")
-        .join(broadcast_if_small(keys(cat.manufacturer, "id_manufacturer", "has_brand")), "id_manufacturer", "left")
+        .join(sized_broadcast(dims["brands"], small["brands"]), "id_manufacturer", "left")
         .join(keys(cat.product_lang, "id_product", "has_text"), "id_product", "left")
-        .join(
-            broadcast_if_small(
-                keys(cat.category_lang, "id_category", "has_category_text").withColumnRenamed(
-                    "id_category", "id_category_default"
-                )
-            ),
-            "id_category_default",
-            "left",
-        )
+        .join(sized_broadcast(dims["categories"], small["categories"]), "id_category_default", "left")
         .join(keys(cat.image, "id_product", "has_image"), "id_product", "left")
     )
     report = flagged.select(

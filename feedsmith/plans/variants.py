@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsmith.functions.links import image_link, legacy_image_link
-from feedsmith.operators.joins import broadcast_if_small
 from feedsmith.plans.products import exported_product_slugs
 from feedsmith.sources.catalog import Catalog
+from feedsmith.plans.dimensions import attribute_dimension, attribute_names, language_id
 from feedsmith.sources.schema import FEED_LANGUAGE, LANGUAGE_IDS
 
 NAME_SEPARATOR = " - "
@@ -35,16 +35,6 @@ NAME_COLLATION = "UNICODE_CI_AI"
 VARIANT_COLUMNS = ("id_product_attribute", "reference", "price", "unit_price_impact", "weight")
 
 
-def language_id(language: str | int) -> int:
-    """The shop's id for an ISO language code (or an id given as is)."""
-    if isinstance(language, int) and not isinstance(language, bool):
-        return language
-    try:
-        return LANGUAGE_IDS[str(language)]
-    except KeyError:
-        raise ValueError(f"unknown language {language!r}; known: {', '.join(LANGUAGE_IDS)}") from None
-
-
 def join_names(name: str = "name") -> Column:
     """Aggregate: the non-NULL values of column ``name`` joined with ``' - '`` in collation order.
 
@@ -65,22 +55,6 @@ def linked_attributes(cat: Catalog, variant_ids: DataFrame | None = None) -> Dat
     return sets.select("id_product_attribute", F.explode("attributes").alias("id_attribute"))
 
 
-def attribute_names(cat: Catalog, language: str | int | None = FEED_LANGUAGE) -> DataFrame:
-    """``id_attribute``, ``id_lang``, ``name``: attribute texts, of one language or of all."""
-    names = cat.attribute_lang.select("id_attribute", "id_lang", "name")
-    if language is not None:
-        names = names.where(F.col("id_lang") == F.lit(language_id(language)).cast("bigint"))
-    return names
-
-
-def attribute_dimension(cat: Catalog, language: str | int | None = FEED_LANGUAGE) -> DataFrame:
-    """Attribute texts of one language (or all), broadcast when small; checked once per catalog."""
-    key = f"attribute_dimension:{language}"
-    if language is None:
-        return cat.memo(key, lambda: broadcast_if_small(attribute_names(cat, None)))
-    return cat.memo(key, lambda: broadcast_if_small(attribute_names(cat, language).drop("id_lang")))
-
-
 def names_per_variant(
     cat: Catalog, language: str | int = FEED_LANGUAGE, variant_ids: DataFrame | None = None
 ) -> DataFrame:

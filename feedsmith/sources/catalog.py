@@ -29,13 +29,23 @@ class CatalogError(ValueError):
 class Catalog:
     """The catalog tables of one shop, by base name (``product``, ``image``, ...).
 
-    ``memo`` keeps values derived from the tables once per loaded catalog (such
-    as the size checks of dimension tables), so one plan does not repeat them.
+    Tables given by a ``loader`` are read on first use, so a job reads only the
+    tables it needs.  ``memo`` keeps values derived from the tables once per
+    loaded catalog (such as the size checks of dimension tables), so one plan
+    does not repeat them.
     """
 
-    def __init__(self, tables: dict[str, DataFrame], extended: bool = True):
-        self.tables = dict(tables)
+    def __init__(
+        self,
+        tables: dict[str, DataFrame] | None = None,
+        extended: bool = True,
+        loader: Callable[[str], DataFrame] | None = None,
+        names: Iterable[str] = (),
+    ):
+        self.tables = dict(tables or {})
         self.extended = extended
+        self._loader = loader
+        self._names = [n for n in names if n not in self.tables]
         self._memo: dict[str, object] = {}
 
     def memo(self, key: str, make: Callable[[], object]):
@@ -44,28 +54,38 @@ class Catalog:
             self._memo[key] = make()
         return self._memo[key]
 
+    def names(self) -> list[str]:
+        """Base names of all tables of this catalog, loaded or not."""
+        return list(self.tables) + [n for n in self._names if n not in self.tables]
+
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
+        if name.startswith("_") or name in ("tables", "extended"):
             raise AttributeError(name)
-        tables = self.__dict__.get("tables", {})
-        if name in tables:
-            return tables[name]
+        if name in self:
+            return self[name]
         raise AttributeError(name)
 
     def __getitem__(self, name: str) -> DataFrame:
-        try:
-            return self.tables[name]
-        except KeyError:
-            raise CatalogError(f"catalog table {name!r} is not loaded") from None
+        if name not in self.tables:
+            if self._loader is None or name not in self._names:
+                raise CatalogError(f"catalog table {name!r} is not loaded")
+            self.tables[name] = self._loader(name)
+        return self.tables[name]
 
     def __contains__(self, name: str) -> bool:
-        return name in self.tables
+        return name in self.tables or (self._loader is not None and name in self._names)
+
+    def load_all(self) -> Catalog:
+        """Read every table now, so that a missing table or column fails here."""
+        for name in self.names():
+            self[name]
+        return self
 
     def replace(self, **tables: DataFrame) -> Catalog:
         """A copy of this catalog with some tables swapped for other DataFrames."""
         merged = dict(self.tables)
         merged.update(tables)
-        return Catalog(merged, self.extended)
+        return Catalog(merged, self.extended, self._loader, self._names)
 
 
 def conform(df: DataFrame, table: Table, extended: bool = True, source: str = "") -> DataFrame:
@@ -100,15 +120,19 @@ def load_tables(
     extended: bool = True,
     describe: Callable[[str], str] = str,
 ) -> Catalog:
-    """Build a :class:`Catalog` from a reader that maps a base name to a raw DataFrame."""
-    tables = {}
-    for name in names:
+    """A :class:`Catalog` whose tables come from a reader mapping a base name to a raw DataFrame.
+
+    Tables are read and checked on first use.
+    """
+
+    def load(name: str) -> DataFrame:
         try:
             raw = read(name)
         except AnalysisException as err:
             raise CatalogError(f"catalog table {describe(name)} cannot be read: {err}") from err
-        tables[name] = conform(raw, TABLES[name], extended, describe(name))
-    return Catalog(tables, extended)
+        return conform(raw, TABLES[name], extended, describe(name))
+
+    return Catalog({}, extended, load, list(names))
 
 
 def load_table(
@@ -130,7 +154,7 @@ def load_catalog(
     extended: bool = True,
     suffix: str | None = None,
 ) -> Catalog:
-    """Read the catalog tables ``prefix || base name`` with their declared types.
+    """The catalog tables ``prefix || base name`` with their declared types, read on first use.
 
     ``fmt`` is a file format Spark reads (``parquet``, ``orc``, ...), in which case
     ``location`` is the folder holding one dataset per table named
@@ -140,7 +164,8 @@ def load_catalog(
     :func:`feedsmith.sources.jdbc.load_catalog_jdbc`.
 
     The basic feed (``extended=False``) needs neither ``wholesale_price`` nor the
-    discount and supplier tables, so those are not read.
+    discount and supplier tables, so those are not read.  Call
+    :meth:`Catalog.load_all` to check every table at once.
     """
     return _reader(spark, location, prefix, fmt, suffix, extended, table_names(extended))
 
@@ -203,6 +228,6 @@ def table_row_counts(catalog: Catalog) -> DataFrame:
         catalog[name].agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), F.col("rows").cast("bigint").alias("rows")
         )
-        for name in catalog.tables
+        for name in catalog.names()
     ]
     return reduce(DataFrame.unionByName, parts)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsmith.operators.joins import broadcast_if_small
-from feedsmith.plans.variants import NAME_COLLATION, NAME_SEPARATOR, language_id
+from feedsmith.plans.dimensions import language_id
+from feedsmith.plans.variants import NAME_COLLATION, NAME_SEPARATOR
 from feedsmith.sources.schema import FEED_LANGUAGE
 
 
