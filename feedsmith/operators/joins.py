@@ -27,14 +27,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 def fit_for_broadcast(tables: dict[str, DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> dict[str, bool]:
     """Size checks of several tables in one job: name -> at most ``max_rows`` rows.
 
-    Each table contributes at most ``max_rows + 1`` rows to the check, and the
-    job returns one small row per table.
+    The tables are counted together (a table scan that Parquet answers from
+    its footers), and the job returns one small row per table.
     """
     if not tables:
         return {}
     parts = [
-        df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
-        for name, df in tables.items()
+        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n") for name, df in tables.items()
     ]
     return {r["name"]: r["n"] <= max_rows for r in reduce(DataFrame.unionByName, parts).collect()}
 

@@ -57,6 +57,19 @@ def suppliers(cat: Catalog) -> DataFrame:
     return cat.supplier.select("id_supplier", "name")
 
 
+def _source_tables(cat: Catalog) -> dict[str, DataFrame]:
+    # Each dimension has at most as many rows as the table it comes from, so
+    # the check counts those tables, which Parquet answers from its footers.
+    sources = {
+        "brand": cat.manufacturer,
+        "category": cat.category_lang,
+        "attribute": cat.attribute_lang,
+    }
+    if "supplier" in cat:
+        sources["supplier"] = cat.supplier
+    return sources
+
+
 def _dimensions(cat: Catalog) -> dict[str, DataFrame]:
     dims = {
         "brand": brands(cat),
@@ -74,8 +87,8 @@ def dimension(cat: Catalog, name: str) -> DataFrame:
     dims = cat.memo("dimensions", lambda: _dimensions(cat))
     if name not in dims:
         return cat.memo(f"dimension:{name}", lambda: broadcast_if_small(_extra_dimension(cat, name)))
-    small = cat.memo("dimension_checks", lambda: fit_for_broadcast(dims))
-    return sized_broadcast(dims[name], small[name])
+    small = cat.memo("dimension_checks", lambda: fit_for_broadcast(_source_tables(cat)))
+    return sized_broadcast(dims[name], small[name.partition(":")[0]])
 
 
 def _extra_dimension(cat: Catalog, name: str) -> DataFrame:

@@ -100,10 +100,15 @@ def conform(df: DataFrame, table: Table, extended: bool = True, source: str = ""
     if missing:
         where = f" in {source}" if source else ""
         raise CatalogError(f"table {table.name!r}{where} lacks column(s) {', '.join(missing)}")
+    types = {f.name: f.dataType for f in df.schema.fields}
+    if all(present.get(c.name.lower()) == c.name and types[c.name] == c.dtype for c in table.columns):
+        return df.select(*[f"`{c.name}`" for c in table.columns])
     cols = []
     for c in table.columns:
         if c.name.lower() in present:
-            cols.append(F.col(f"`{present[c.name.lower()]}`").cast(c.dtype).alias(c.name))
+            source = present[c.name.lower()]
+            col = F.col(f"`{source}`")
+            cols.append((col if types[source] == c.dtype else col.cast(c.dtype)).alias(c.name))
         else:
             cols.append(F.lit(None).cast(c.dtype).alias(c.name))
     return df.select(*cols)

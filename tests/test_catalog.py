@@ -48,19 +48,25 @@ def test_other_prefix_gives_the_same_counts(spark, scratch):
 def test_missing_table_is_an_error(spark, scratch):
     _copy_tables(data_dir("sf0.001"), scratch, "shop_", [n for n in table_names(True) if n != "image"])
     with pytest.raises(CatalogError, match="image"):
-        load_catalog(spark, scratch)
+        load_catalog(spark, scratch).load_all()
+    with pytest.raises(CatalogError, match="image"):
+        feed_basic(load_catalog(spark, scratch))
+    with pytest.raises(CatalogError, match="image"):
+        jobs.catalog_scan(spark, scratch)
 
 
 def test_missing_column_is_an_error(spark, scratch):
     _copy_tables(data_dir("sf0.001"), scratch, "shop_", table_names(True), drop_column=("product_lang", "link_rewrite"))
     with pytest.raises(CatalogError, match="link_rewrite"):
-        load_catalog(spark, scratch)
+        load_catalog(spark, scratch).load_all()
+    with pytest.raises(CatalogError, match="link_rewrite"):
+        feed_basic(load_catalog(spark, scratch))
 
 
 def test_basic_feed_needs_only_the_basic_tables(spark, scratch):
     _copy_tables(data_dir("sf0.001"), scratch, "shop_", table_names(False), drop_column=("product", "wholesale_price"))
     with pytest.raises(CatalogError):
-        load_catalog(spark, scratch, extended=True)
-    cat = load_catalog(spark, scratch, extended=False)
+        load_catalog(spark, scratch, extended=True).load_all()
+    cat = load_catalog(spark, scratch, extended=False).load_all()
     full = load_catalog(spark, data_dir("sf0.001"), extended=False)
     assert feed_basic(cat).count() == feed_basic(full).count() > 0
