@@ -163,6 +163,26 @@ def feed_extended(spark: SparkSession, location: str) -> DataFrame:
     return feed.feed_extended(_catalog(spark, location))
 
 
+def feed_one_product(spark: SparkSession, location: str, product_id: int | str = 1) -> DataFrame:
+    """The extended feed of one product: 0 or 1 nested rows."""
+    pid = parse_product_id(product_id)
+    return feed.feed_extended(_catalog(spark, location), pid)
+
+
+def feed_one_product_basic(spark: SparkSession, location: str, product_id: int | str = 1) -> DataFrame:
+    """The basic feed of one product: 0 or 1 nested rows."""
+    pid = parse_product_id(product_id)
+    return feed.feed_basic(_catalog(spark, location, extended=False), pid)
+
+
+def nest_discounts(spark: SparkSession, location: str) -> DataFrame:
+    return feed.nest_discounts(_catalog(spark, location))
+
+
+def nest_variants(spark: SparkSession, location: str) -> DataFrame:
+    return feed.nest_variants(_catalog(spark, location))
+
+
 def feed_custom(
     spark: SparkSession,
     location: str,

@@ -81,3 +81,12 @@ SELECT (SELECT count(*) FROM f) AS products,
        (SELECT coalesce(sum(len(v.images)), 0) FROM vv)::BIGINT AS variant_images,
        (SELECT coalesce(sum(len(v.supplier_prices)), 0) FROM vv)::BIGINT AS supplier_prices
 """
+
+NEST_DISCOUNTS_SQL = f"SELECT product_id, discounts FROM ({FEED_EXTENDED_SQL}) f"
+
+NEST_VARIANTS_SQL = f"SELECT product_id, variants FROM ({FEED_EXTENDED_SQL}) f"
+
+# The example request of the one-product download asks for product 1.
+FEED_ONE_PRODUCT_SQL = f"SELECT * FROM ({FEED_EXTENDED_SQL}) f WHERE product_id = 1"
+
+FEED_ONE_PRODUCT_BASIC_SQL = f"SELECT * FROM ({FEED_BASIC_SQL}) f WHERE product_id = 1"

@@ -42,6 +42,10 @@ CASES = {
     "feed_extended": (jobs.feed_extended, feed_sql.FEED_EXTENDED_SQL),
     "feed_basic": (jobs.feed_basic, feed_sql.FEED_BASIC_SQL),
     "product_child_counts": (jobs.product_child_counts, feed_sql.PRODUCT_CHILD_COUNTS_SQL),
+    "nest_discounts": (jobs.nest_discounts, feed_sql.NEST_DISCOUNTS_SQL),
+    "nest_variants": (jobs.nest_variants, feed_sql.NEST_VARIANTS_SQL),
+    "feed_one_product": (jobs.feed_one_product, feed_sql.FEED_ONE_PRODUCT_SQL),
+    "feed_one_product_basic": (jobs.feed_one_product_basic, feed_sql.FEED_ONE_PRODUCT_BASIC_SQL),
     "feed_counts": (jobs.feed_counts, feed_sql.FEED_COUNTS_SQL),
     "stream_stock_pick": (jobs.stream_stock_pick, products_sql.PRODUCT_STOCK_PICK_SQL),
     "stream_variant_names": (jobs.stream_variant_names, variants_sql.STREAM_VARIANT_NAMES_SQL),
