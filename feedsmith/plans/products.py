@@ -211,8 +211,10 @@ def product_join_distinct(cat: Catalog) -> DataFrame:
 
     Each side is first reduced to the distinct values that reach the output
     (quantities, texts, category slugs, image ids per key), which gives the same
-    distinct result with a smaller join.  The joins are on the product id, so
-    the final ``distinct`` reuses their partitioning instead of shuffling again.
+    distinct result with a smaller join.  Product and brand ids are unique, so
+    two joined rows can only be equal when the product slug is NULL (their
+    links are then NULL whatever the category slug and image): only those rows
+    go through a ``distinct``, and the rest are not shuffled again.
     """
     p = cat.product.select(
         "id_product", "id_manufacturer", "id_category_default", "ean13", "price", "wholesale_price", "reference", "active"
@@ -220,9 +222,9 @@ def product_join_distinct(cat: Catalog) -> DataFrame:
     stock = cat.stock_available.select("id_product", "quantity").distinct()
     texts = cat.product_lang.select("id_product", "name", "link_rewrite", "description").distinct()
     images = cat.image.select("id_product", "id_image").distinct()
-    categories = broadcast_if_small(
-        cat.category_lang.select("id_category", F.col("link_rewrite").alias("category_slug")).distinct()
-    )
+    category_texts = cat.category_lang.select("id_category", F.col("link_rewrite").alias("category_slug")).distinct()
+    small = fit_for_broadcast({"category": category_texts})
+    categories = sized_broadcast(category_texts, small["category"])
     joined = (
         p.join(brand_dimension(cat), "id_manufacturer")
         .join(categories, p.id_category_default == categories.id_category)
@@ -230,7 +232,10 @@ def product_join_distinct(cat: Catalog) -> DataFrame:
         .join(texts.withColumnRenamed("name", "title").withColumnRenamed("link_rewrite", "productlangrewrite"), "id_product")
         .join(images, "id_product")
     )
-    return _product_output(joined).distinct()
+    rows = _product_output(joined)
+    with_slug = rows.where(F.col("productlangrewrite").isNotNull())
+    without_slug = rows.where(F.col("productlangrewrite").isNull()).distinct()
+    return with_slug.unionByName(without_slug)
 
 
 def product_rows_by_language(cat: Catalog) -> DataFrame:
