@@ -60,3 +60,18 @@ def current_table(spark: SparkSession, table_dir: str, keys: Sequence[str], sche
     window = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
     latest = log.withColumn("__rank", F.row_number().over(window)).where(F.col("__rank") == 1)
     return latest.drop("__rank", BATCH_COLUMN)
+
+
+def compact_changelog(spark: SparkSession, table_dir: str, keys: Sequence[str], out_dir: str) -> str:
+    """Write the current table of a changelog as a new changelog folder; return its path.
+
+    The new folder holds one row per key, tagged with the latest micro-batch
+    id, so later reads rank only that and the batches appended after it.  The
+    old folder is left as it is; point the stream's sink at the new one on its
+    next start.
+    """
+    log = spark.read.parquet(table_dir)
+    window = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
+    latest = log.withColumn("__rank", F.row_number().over(window)).where(F.col("__rank") == 1).drop("__rank")
+    latest.write.mode("errorifexists").parquet(out_dir)
+    return out_dir
