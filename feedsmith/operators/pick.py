@@ -46,9 +46,9 @@ def sort_key(*parts: tuple[str | Column, bool]) -> Column:
     """A struct that sorts like ``ORDER BY`` the given (column, ascending) parts, NULLs last.
 
     Structs compare field by field with NULL smallest, so each part becomes a
-    NULL flag followed by the value (negated for descending order; descending parts must be
-    numeric).  Used to
-    sort arrays of structs and for ``min`` over structs.
+    NULL flag followed by the value (negated for descending order, so
+    descending parts must be numeric).  Used to sort arrays of structs and for
+    ``min`` over structs.
     """
     fields = []
     for i, (c, ascending) in enumerate(parts):

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from feedsmith.functions.links import image_link, legacy_image_link
 from feedsmith.plans.products import exported_product_slugs
 from feedsmith.sources.catalog import Catalog
-from feedsmith.plans.dimensions import attribute_dimension, attribute_names, language_id
+from feedsmith.plans.dimensions import attribute_dimension
 from feedsmith.sources.schema import FEED_LANGUAGE, LANGUAGE_IDS
 
 NAME_SEPARATOR = " - "
