@@ -248,8 +248,13 @@ def product_rows_by_language(cat: Catalog) -> DataFrame:
     p = cat.product.select(
         "id_product", "id_manufacturer", "id_category_default", "ean13", "price", "wholesale_price", "reference", "active"
     )
+    # Texts are hash-partitioned on the product id once: that partitioning
+    # serves both the per-language pick and the join on the product id, so
+    # the texts (the largest table in bytes) are shuffled a single time.
     texts = first_per_key(
-        cat.product_lang.select("id_product", "id_lang", "name", "link_rewrite", "description"),
+        cat.product_lang.select("id_product", "id_lang", "name", "link_rewrite", "description").repartition(
+            "id_product"
+        ),
         ["id_product", "id_lang"],
         ["link_rewrite", "name", "description"],
     ).select(
