@@ -70,3 +70,14 @@ def test_basic_feed_needs_only_the_basic_tables(spark, scratch):
     cat = load_catalog(spark, scratch, extended=False).load_all()
     full = load_catalog(spark, data_dir("sf0.001"), extended=False)
     assert feed_basic(cat).count() == feed_basic(full).count() > 0
+
+
+def test_session_tables_give_the_same_feed(spark):
+    folder = data_dir("sf0.001")
+    for name in table_names(True):
+        spark.read.parquet(os.path.join(folder, f"shop_{name}.parquet")).createOrReplaceTempView(f"shop_{name}")
+    from_tables = load_catalog(spark, None, fmt="table")
+    from_files = load_catalog(spark, folder)
+    a = sorted(tuple(r) for r in feed_basic(from_tables).select("product_id", "title", "deeplink").collect())
+    b = sorted(tuple(r) for r in feed_basic(from_files).select("product_id", "title", "deeplink").collect())
+    assert a == b and a
