@@ -5,9 +5,10 @@ thousands of rows whatever the size of the catalog.  Joining the large tables
 to them with a broadcast keeps the hot keys of those joins (one attribute on a
 tenth of the links, one supplier on a third of the supplier prices) out of any
 shuffle.  Each is broadcast only after a check that it holds at most
-:data:`~feedsmith.operators.joins.BROADCAST_MAX_ROWS` rows; otherwise it is
-joined with a shuffle, where adaptive execution splits skewed keys.  All the
-checks of one loaded catalog run together, in one job.
+:data:`~feedsmith.operators.joins.BROADCAST_MAX_ROWS` rows and an estimated
+:data:`~feedsmith.operators.joins.BROADCAST_MAX_BYTES`; otherwise it is joined
+with a shuffle, where adaptive execution splits skewed keys.  All the checks
+of one loaded catalog run together, in one job.
 """
 
 from __future__ import annotations
@@ -58,8 +59,8 @@ def suppliers(cat: Catalog) -> DataFrame:
 
 
 def _source_tables(cat: Catalog) -> dict[str, DataFrame]:
-    # Each dimension has at most as many rows as the table it comes from, so
-    # the check counts those tables, which Parquet answers from its footers.
+    # Each dimension has at most as many rows and text bytes as the table it
+    # comes from, so the check measures those tables.
     sources = {
         "brand": cat.manufacturer,
         "category": cat.category_lang,

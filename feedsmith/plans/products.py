@@ -168,7 +168,8 @@ def _product_parts(cat: Catalog, product_id: int | None) -> DataFrame:
     )
 
 
-def _product_output(df: DataFrame, wholesale_price: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
+def product_output(df: DataFrame, wholesale_price: bool = True, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The product fields of the feed, in feed order, from the joined parts of :func:`product_parts`."""
     cols = {
         "product_id": F.col("id_product"),
         "ean13": F.col("ean13"),
@@ -193,7 +194,7 @@ def product_rows(cat: Catalog, product_id: int | None = None, wholesale_price: b
     With ``product_id`` only that product is read; the filter reaches the scan of
     every product-keyed table.
     """
-    return _product_output(product_parts(cat, product_id), wholesale_price)
+    return product_output(product_parts(cat, product_id), wholesale_price)
 
 
 def product_links(cat: Catalog) -> DataFrame:
@@ -232,7 +233,7 @@ def product_join_distinct(cat: Catalog) -> DataFrame:
         .join(texts.withColumnRenamed("name", "title").withColumnRenamed("link_rewrite", "productlangrewrite"), "id_product")
         .join(images, "id_product")
     )
-    rows = _product_output(joined)
+    rows = product_output(joined)
     with_slug = rows.where(F.col("productlangrewrite").isNotNull())
     without_slug = rows.where(F.col("productlangrewrite").isNull()).distinct()
     return with_slug.unionByName(without_slug)
@@ -279,7 +280,7 @@ def product_rows_by_language(cat: Catalog) -> DataFrame:
         categories,
         (joined.id_category_default == categories.id_category) & (joined.id_lang == categories.category_lang),
     )
-    return _product_output(joined, extra=("id_lang",))
+    return product_output(joined, extra=("id_lang",))
 
 
 def dropped_products_report(cat: Catalog) -> DataFrame:

@@ -53,3 +53,14 @@ def test_jdbc_query_casts_zero_dates_to_text():
     assert "CAST(`from` AS CHAR(19)) AS `from`" in q and "CAST(`to` AS CHAR(19)) AS `to`" in q
     assert q.endswith("FROM shop_specific_price")
     assert _table_query("product", "shop_product", "`", "CHAR(19)") == "SELECT * FROM shop_product"
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    from feedsmith.operators.joins import fit_for_broadcast
+
+    narrow = spark.createDataFrame([(i, "x") for i in range(10)], "id long, name string")
+    wide = spark.createDataFrame([(1, "y" * 2000)], "id long, name string")
+    empty = spark.createDataFrame([], "id long, name string")
+    got = fit_for_broadcast({"narrow": narrow, "wide": wide, "empty": empty}, max_rows=10, max_bytes=1000)
+    assert got == {"narrow": True, "wide": False, "empty": True}
+    assert fit_for_broadcast({"narrow": narrow}, max_rows=9) == {"narrow": False}
