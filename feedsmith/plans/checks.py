@@ -25,9 +25,14 @@ def _keys(df: DataFrame, column: str, as_name: str) -> DataFrame:
 
 
 def _count_unknown(name: str, child: DataFrame, column: str, parent_keys: DataFrame) -> DataFrame:
-    # Rows whose id matches no parent key; a NULL id matches nothing and counts.
-    unknown = child.select(F.col(column).alias("__id")).join(parent_keys, "__id", "left_anti")
-    return unknown.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("check"), "rows")
+    # Rows are first counted per id, with partial aggregation before the
+    # shuffle, so a hot id reaches the anti-join as one row; ids that match no
+    # parent key (NULL matches nothing) then add up their counts.
+    per_id = child.groupBy(F.col(column).alias("__id")).agg(F.count(F.lit(1)).alias("__rows"))
+    unknown = per_id.join(parent_keys, "__id", "left_anti")
+    return unknown.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("bigint").alias("rows")).select(
+        F.lit(name).alias("check"), "rows"
+    )
 
 
 def orphan_child_rows(cat: Catalog) -> DataFrame:
