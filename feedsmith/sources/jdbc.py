@@ -17,7 +17,7 @@ Two details of shop databases are handled here:
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,30 +121,25 @@ def load_catalog_jdbc(
     return load_tables(read, table_names(extended), extended, lambda n: f"{prefix}{n}")
 
 
-def extract_catalog(
+def copy_tables(
     spark: SparkSession,
-    url: str,
+    read: Callable[[str], DataFrame],
     out_dir: str,
     prefix: str = DEFAULT_PREFIX,
-    options: Mapping[str, str] | None = None,
-    num_partitions: int = 1,
-    quote: str = "`",
-    text_type: str = "CHAR(19)",
 ) -> DataFrame:
-    """Copy the twelve catalog tables, as they are, to ``out_dir/prefix||base.parquet``.
+    """Copy the twelve catalog tables, as ``read(base name)`` returns them, to ``out_dir``.
 
-    Every column of each table is copied unchanged (decimals keep their scale,
-    text its bytes, zero dates stay text).  Each dataset is written with Spark's
-    commit protocol into a folder that must not exist yet, so a copy is either
-    complete or absent.  Returns one row per table: ``table_name`` (base name)
-    and ``rows``, the number of rows in the written copy.
+    Each table becomes the Parquet dataset ``out_dir/prefix||base.parquet``,
+    written with Spark's commit protocol into a folder that must not exist yet,
+    so a copy is either complete or absent.  Every column is copied unchanged.
+    Returns one row per table: ``table_name`` (base name) and ``rows``, the
+    number of rows in the written copy.
     """
     base_dir = out_dir.rstrip("/")
     counts = []
     for base in table_names(True):
-        df = read_table_jdbc(spark, url, base, prefix, options, num_partitions, quote, text_type)
         target = f"{base_dir}/{prefix}{base}.parquet"
-        df.write.mode("errorifexists").parquet(target)
+        read(base).write.mode("errorifexists").parquet(target)
         counts.append(
             spark.read.parquet(target)
             .agg(F.count(F.lit(1)).alias("rows"))
@@ -154,3 +149,26 @@ def extract_catalog(
     for part in counts[1:]:
         result = result.unionByName(part)
     return result
+
+
+def extract_catalog(
+    spark: SparkSession,
+    url: str,
+    out_dir: str,
+    prefix: str = DEFAULT_PREFIX,
+    options: Mapping[str, str] | None = None,
+    num_partitions: int = 1,
+    quote: str = "`",
+    text_type: str = "CHAR(19)",
+) -> DataFrame:
+    """Copy the twelve catalog tables from the shop's database to Parquet, as they are.
+
+    Tables are read in ``num_partitions`` key ranges each; decimals keep their
+    scale, text its bytes, and zero dates are copied as text.  See
+    :func:`copy_tables` for the output.
+    """
+
+    def read(base: str) -> DataFrame:
+        return read_table_jdbc(spark, url, base, prefix, options, num_partitions, quote, text_type)
+
+    return copy_tables(spark, read, out_dir, prefix)

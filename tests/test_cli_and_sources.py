@@ -11,7 +11,7 @@ from feedsmith.sources.jdbc import _table_query
 from feedsmith.streaming import compact_changelog, current_table
 from feedsmith.streaming.changelog import BATCH_COLUMN
 
-from tests.helpers import data_dir
+from tests.helpers import canonical, data_dir
 
 
 def test_feed_command_writes_documents(spark, scratch, capsys):
@@ -64,3 +64,36 @@ def test_broadcast_check_bounds_rows_and_bytes(spark):
     got = fit_for_broadcast({"narrow": narrow, "wide": wide, "empty": empty}, max_rows=10, max_bytes=1000)
     assert got == {"narrow": True, "wide": False, "empty": True}
     assert fit_for_broadcast({"narrow": narrow}, max_rows=9) == {"narrow": False}
+
+
+def test_table_copy_keeps_every_row_and_value(spark, scratch):
+    from collections import Counter
+
+    from feedsmith.sources.jdbc import copy_tables
+
+    src = data_dir("odd")
+    out = os.path.join(scratch, "copy")
+    counts = {r.table_name: r.rows for r in copy_tables(
+        spark, lambda base: spark.read.parquet(os.path.join(src, f"shop_{base}.parquet")), out, "copy_"
+    ).collect()}
+    for base, rows in counts.items():
+        original = spark.read.parquet(os.path.join(src, f"shop_{base}.parquet"))
+        copied = spark.read.parquet(os.path.join(out, f"copy_{base}.parquet"))
+        assert rows == original.count()
+        assert copied.schema == original.schema
+        assert Counter(canonical(tuple(r)) for r in copied.collect()) == Counter(
+            canonical(tuple(r)) for r in original.collect()
+        ), base
+    dates = spark.read.parquet(os.path.join(out, "copy_specific_price.parquet")).where("`from` = '0000-00-00 00:00:00'")
+    assert dates.count() == spark.read.parquet(os.path.join(src, "shop_specific_price.parquet")).where(
+        "`from` = '0000-00-00 00:00:00'"
+    ).count()
+
+
+def test_saved_snapshots_compare(spark, scratch):
+    from feedsmith import jobs
+
+    old = jobs.save_feed_snapshot(spark, data_dir("sf0.001"), os.path.join(scratch, "snap"))
+    new = jobs.save_feed_snapshot(spark, data_dir("sf0.001"), os.path.join(scratch, "snap"))
+    assert old != new
+    assert jobs.feed_diff(spark, old, new).count() == 0
