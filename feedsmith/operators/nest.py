@@ -36,9 +36,9 @@ def nest(
     rows that tie on it keep their relative order unspecified but are all kept.
     """
     item = F.struct(sort_key(*order).alias(_KEY), element.alias(_VALUE))
-    return child.groupBy(key).agg(
-        F.transform(F.array_sort(F.collect_list(item)), lambda x: x.getField(_VALUE)).alias(name)
-    )
+    # sort_array and taking a field of an array of structs are compiled
+    # expressions; no lambda runs per element.
+    return child.groupBy(key).agg(F.sort_array(F.collect_list(item)).getField(_VALUE).alias(name))
 
 
 def empty_array(element_type: T.DataType) -> Column:

@@ -113,7 +113,7 @@ def variant_rows(cat: Catalog) -> DataFrame:
 def sorted_image_ids(image_ids: Column | str = "image_ids") -> Column:
     """The variant's image ids without NULLs, ascending; repeats kept."""
     ids = F.col(image_ids) if isinstance(image_ids, str) else image_ids
-    return F.array_sort(F.filter(F.coalesce(ids, F.array().cast("array<bigint>")), lambda x: x.isNotNull()))
+    return F.sort_array(F.array_compact(F.coalesce(ids, F.array().cast("array<bigint>"))))
 
 
 def image_element(id_image: Column, slug: Column) -> Column:
