@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Row
 
 ITEMS = {"discounts": "discount", "variants": "variant", "images": "image", "supplier_prices": "supplier_price"}
-FORBIDDEN = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]")
+FORBIDDEN = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
 
 
 def tree(element: ET.Element):
