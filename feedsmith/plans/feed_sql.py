@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) of the nested feeds and the figures taken from them.
 
-Written the way the original download works: for each exported product a
+Written as a per-row export would ask for it: for each exported product a
 correlated subquery lists its discounts and its variants, and for each
 variant further subqueries give its name, images and supplier prices.
 """
