@@ -14,10 +14,10 @@ least ``similarity``; linked texts form components.
    0.75 shares none with a probability of 1 in 10,000, at 0.8 of 1 in 3 million.
 3. In each bucket, every member is compared with the one that shares the most
    buckets, usually the text that the others are copies of.
-4. In buckets that still hold several components, shingles found in one member
-   only bound from above how similar a text can be to any other.  This rules
-   out texts that only share a passage.  All pairs of the rest that lie in
-   different components are compared, however many there are.
+4. In buckets that still hold several components, pairs in different ones are
+   compared if they share a rare shingle, or if the frequent shingles of both are
+   enough for them to be similar.  This rules out texts that only share a passage
+   and copies that have each changed too much, however many there are.
 
 So no pairs are made among copies that are already connected, and none are skipped elsewhere.
 """
@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsmith.llm.components import connected_components
@@ -38,6 +38,7 @@ from feedsmith.llm.textbytes import mix, multipliers, parts, windows, words
 SHINGLE_WORDS = 5
 SIMILARITY = 75  # percent
 BANDS, ROWS = 64, 7
+RARE = 8
 
 
 def shingle_sets(column: pa.Array) -> list[np.ndarray]:
@@ -139,28 +140,49 @@ def _pairs_with_centres(members: DataFrame) -> DataFrame:
     return pairs.where("doc_id <> b").select(F.least("doc_id", "b").alias("a"), F.greatest("doc_id", "b").alias("b")).distinct()
 
 
-def _pairs_across(members: DataFrame, component: DataFrame, candidates: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but no component, unless shingles found in one text only rule them out."""
-    members = members.join(component, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+def _with_components(members: DataFrame, component: DataFrame) -> DataFrame:
+    return members.join(component, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+
+
+def _enough(common: Column, n_a: Column, n_b: Column) -> Column:
+    """Whether sets of these sizes with ``common`` shingles in both are similar enough."""
+    return common * 100 >= (n_a + n_b - common) * SIMILARITY
+
+
+def _sides(table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The table twice, its columns but ``key`` named for the first and the second text of a pair."""
+    return tuple(table.select(key, *(F.col(c).alias(f"{c}_{n}") for c in table.columns if c != key)) for n in "ab")
+
+
+def _links_across(members: DataFrame, component: DataFrame, candidates: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Links between texts that share a bucket but not yet a component.
+
+    Shingles in at most ``RARE`` of these texts lead straight to the few pairs that
+    share one.  Any other pair shares frequent shingles only, so both texts' numbers
+    of these bound how similar they can be, which leaves few pairs to compare.
+    """
+    members = _with_components(members, component)
     mixed = members.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
     members = saved(members.join(mixed.select("bucket"), "bucket", "left_semi").select("bucket", "doc_id", "component"))
-    open_texts = candidates.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    alone = (
-        open_texts.mapInArrow(_shingles, "doc_id long, shingle long")
-        .groupBy("shingle")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("doc_id"))
-        .where("n = 1")
-        .groupBy("doc_id")
-        .agg(F.count(F.lit(1)).alias("alone"))
-    )
-    sizes = sizes.join(members.select("doc_id").distinct(), "doc_id", "left_semi").join(alone, "doc_id", "left")
-    sizes = sizes.select("doc_id", "n_shingles", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("common"))
-    members = members.join(sizes.where(F.col("common") * 100 >= F.col("n_shingles") * SIMILARITY), "doc_id")
-    a, b = (members.select("bucket", *(F.col(c).alias(f"{c}_{x}") for c in members.columns if c != "bucket")) for x in "ab")
-    most = F.least("common_a", "common_b")
-    possible = most * 100 >= (F.col("n_shingles_a") + F.col("n_shingles_b") - most) * SIMILARITY
-    pairs = a.join(b, "bucket").where("doc_id_a < doc_id_b and component_a <> component_b").where(possible)
-    return pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+    open_ids = members.select("doc_id", "component").distinct()
+    shingles = saved(candidates.join(open_ids, "doc_id", "left_semi").mapInArrow(_shingles, "doc_id long, shingle long"))
+    rare = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") <= RARE)
+    rare = saved(shingles.join(rare, "shingle"))
+    counts = rare.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rare"))
+    sized = open_ids.join(sizes, "doc_id").join(counts, "doc_id", "left")
+    sized = saved(sized.withColumn("frequent", F.col("n_shingles") - F.coalesce("rare", F.lit(0))).drop("rare"))
+    frequent = F.least("frequent_a", "frequent_b")
+    apart = (F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b"))
+
+    a, b = _sides(rare.where("n > 1").join(sized, "doc_id").drop("n"), "shingle")
+    columns = [c for x in (a, b) for c in x.columns if c != "shingle"]
+    near = a.join(b, "shingle").where(apart).groupBy(*columns).agg(F.count(F.lit(1)).alias("shared"))
+    near = near.where(_enough(F.col("shared") + frequent, F.col("n_shingles_a"), F.col("n_shingles_b")))
+
+    a, b = _sides(members.drop("component").join(sized.where(F.col("frequent") * 100 >= F.col("n_shingles") * SIMILARITY), "doc_id"), "bucket")
+    far = a.join(b, "bucket").where(apart & _enough(frequent, F.col("n_shingles_a"), F.col("n_shingles_b")))
+    pairs = near.select("doc_id_a", "doc_id_b").union(far.select("doc_id_a", "doc_id_b")).distinct().toDF("a", "b")
+    return saved(_verified(pairs, candidates))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -185,7 +207,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     links = saved(_verified(_pairs_with_centres(members), candidates))
     component = connected_components(links)
     sizes = groups.select(F.col("first").alias("doc_id"), "n_shingles")
-    more = saved(_verified(_pairs_across(members, component, candidates, sizes), candidates))
+    more = _links_across(members, component, candidates, sizes)
     copies = filled.join(groups.where("first < last").select(*digest, "first"), digest).where("doc_id <> first")
     repeated = copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     if more.isEmpty():
