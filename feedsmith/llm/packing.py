@@ -28,7 +28,6 @@ from feedsmith.llm.tokenizing import PieceEncoder, tokenizer_path
 TOKENIZER = "word_bpe_49k.json"
 END_OF_TEXT = 1
 GROUP_PIECES = 8_000
-_SPACES = {ord(c): " " for c in "\t\n\v\f\r"}
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -49,7 +48,7 @@ def _encoder(path: str) -> PieceEncoder:
 
 def _split_words(text: bytes) -> list[str]:
     """The tokenizer lower-cases text and drops white space, but knows its special strings only as they are."""
-    return (text if b"<|" in text else text.lower()).decode().translate(_SPACES).split(" ")
+    return b" ".join((text if b"<|" in text else text.lower()).split()).decode().split(" ")
 
 
 def _cutter(path: str, most: int):
