@@ -7,8 +7,7 @@ tenth of the links, one supplier on a third of the supplier prices) out of any
 shuffle.  Each is broadcast only after a check that it holds at most
 :data:`~feedsmith.operators.joins.BROADCAST_MAX_ROWS` rows and an estimated
 :data:`~feedsmith.operators.joins.BROADCAST_MAX_BYTES`; otherwise it is joined
-with a shuffle, where adaptive execution splits skewed keys.  All the checks
-of one loaded catalog run together, in one job.
+with a shuffle, where adaptive execution splits skewed keys.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsmith.operators.joins import broadcast_if_small, fit_for_broadcast, sized_broadcast
+from feedsmith.operators.joins import fit_for_broadcast, sized_broadcast
 from feedsmith.operators.pick import first_per_key
 from feedsmith.sources.catalog import Catalog
 from feedsmith.sources.schema import FEED_LANGUAGE, LANGUAGE_IDS
@@ -58,45 +57,29 @@ def suppliers(cat: Catalog) -> DataFrame:
     return cat.supplier.select("id_supplier", "name")
 
 
-def _source_tables(cat: Catalog) -> dict[str, DataFrame]:
-    # Each dimension has at most as many rows and text bytes as the table it
-    # comes from, so the check measures those tables.
-    sources = {
-        "brand": cat.manufacturer,
-        "category": cat.category_lang,
-        "attribute": cat.attribute_lang,
-    }
-    if "supplier" in cat:
-        sources["supplier"] = cat.supplier
-    return sources
+# The table each dimension comes from; it has at least as many rows and text bytes, so it is what the check measures.
+SOURCE_TABLES = {"brand": "manufacturer", "category": "category_lang", "attribute": "attribute_lang", "supplier": "supplier"}
 
 
-def _dimensions(cat: Catalog) -> dict[str, DataFrame]:
-    dims = {
-        "brand": brands(cat),
-        "category": category_pick(cat),
-        f"attribute:{FEED_LANGUAGE}": attribute_names(cat, FEED_LANGUAGE).drop("id_lang"),
-        "attribute:None": attribute_names(cat, None),
-    }
-    if "supplier" in cat:
-        dims["supplier"] = suppliers(cat)
-    return dims
+def measure(cat: Catalog, *kinds: str) -> None:
+    """Check the sizes of these dimensions in one job, unless known; plans that need several call this first."""
+    sizes = cat.memo("dimension_checks", dict)
+    unknown = {kind: cat[SOURCE_TABLES[kind]] for kind in kinds if kind not in sizes}
+    sizes.update(fit_for_broadcast(unknown))
 
 
-def dimension(cat: Catalog, name: str) -> DataFrame:
-    """A dimension of the catalog, marked for broadcast when its size check passed."""
-    dims = cat.memo("dimensions", lambda: _dimensions(cat))
-    if name not in dims:
-        return cat.memo(f"dimension:{name}", lambda: broadcast_if_small(_extra_dimension(cat, name)))
-    small = cat.memo("dimension_checks", lambda: fit_for_broadcast(_source_tables(cat)))
-    return sized_broadcast(dims[name], small[name.partition(":")[0]])
+def _dimension(cat: Catalog, kind: str, language: str) -> DataFrame:
+    if kind == "attribute":
+        return attribute_names(cat, None) if language == "None" else attribute_names(cat, language).drop("id_lang")
+    return {"brand": brands, "category": category_pick, "supplier": suppliers}[kind](cat)
 
 
-def _extra_dimension(cat: Catalog, name: str) -> DataFrame:
+def dimension(cat: Catalog, name: str) -> DataFrame:
+    """A dimension of the catalog, marked for broadcast when its size check passed; only its own table is read."""
     kind, _, language = name.partition(":")
-    if kind != "attribute":
-        raise KeyError(name)
-    return attribute_names(cat, language).drop("id_lang")
+    measure(cat, kind)
+    small = cat.memo("dimension_checks", dict)[kind]
+    return cat.memo(f"dimension:{name}", lambda: sized_broadcast(_dimension(cat, kind, language), small))
 
 
 def attribute_dimension(cat: Catalog, language: str | int | None = FEED_LANGUAGE) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from feedsmith.functions.links import deeplink, image_link
 from feedsmith.operators.joins import broadcast_if_small, fit_for_broadcast, sized_broadcast
 from feedsmith.operators.pick import asc, desc, first_per_key
-from feedsmith.plans.dimensions import dimension
+from feedsmith.plans.dimensions import dimension, measure
 from feedsmith.sources.catalog import Catalog
 
 # Output columns of a product, in feed order.  ``wholesale_price`` is only in
@@ -78,6 +78,16 @@ def text_pick(cat: Catalog) -> DataFrame:
     )
 
 
+def slug_pick(cat: Catalog) -> DataFrame:
+    """``id_product``, ``productlangrewrite``: the slug of the text row that :func:`text_pick` chooses.
+
+    Language and slug come first in that choice, so titles and descriptions need not be read.
+    """
+    t = cat.product_lang.select("id_product", "id_lang", "link_rewrite")
+    picked = first_per_key(t, ["id_product"], ["id_lang", "link_rewrite"])
+    return picked.select("id_product", F.col("link_rewrite").alias("productlangrewrite"))
+
+
 def cover_image(cat: Catalog) -> DataFrame:
     """``id_product``, ``id_image``: the lowest image id of each product."""
     return cat.image.groupBy("id_product").agg(F.min("id_image").alias("id_image"))
@@ -132,26 +142,30 @@ def product_parts(cat: Catalog, product_id: int | None = None) -> DataFrame:
     return cat.memo(f"product_parts:{product_id}", lambda: _product_parts(cat, product_id))
 
 
-def _product_parts(cat: Catalog, product_id: int | None) -> DataFrame:
-    p = _products(cat, product_id).select(
-        "id_product",
-        "id_manufacturer",
-        "id_category_default",
-        "ean13",
-        "price",
-        "wholesale_price",
-        "reference",
-        "active",
-    )
+def _exported(cat: Catalog, product_id: int | None, texts: DataFrame) -> DataFrame:
+    """The product rows joined with the five tables that decide whether a product is exported."""
+    p = _products(cat, product_id)
+    measure(cat, "brand", "category")
     categories = category_dimension(cat)
-    joined = (
+    return (
         p.join(brand_dimension(cat), "id_manufacturer")
         .join(categories, p.id_category_default == categories.id_category)
         .join(stock_pick(cat), "id_product")
-        .join(text_pick(cat), "id_product")
+        .join(texts, "id_product")
         .join(cover_image(cat), "id_product")
     )
-    return joined.select(
+
+
+def exported_products(cat: Catalog, product_id: int | None = None) -> DataFrame:
+    """``id_product`` of the exported products and what their links are made of, without reading descriptions."""
+    return cat.memo(
+        f"exported_products:{product_id}",
+        lambda: _exported(cat, product_id, slug_pick(cat)).select("id_product", "productlangrewrite", "category_slug", "id_image"),
+    )
+
+
+def _product_parts(cat: Catalog, product_id: int | None) -> DataFrame:
+    return _exported(cat, product_id, text_pick(cat)).select(
         "id_product",
         "ean13",
         "price",
@@ -199,12 +213,16 @@ def product_rows(cat: Catalog, product_id: int | None = None, wholesale_price: b
 
 def product_links(cat: Catalog) -> DataFrame:
     """``product_id``, ``deeplink``, ``imagelink`` of every exported product."""
-    return product_rows(cat).select("product_id", "deeplink", "imagelink")
+    return exported_products(cat).select(
+        F.col("id_product").alias("product_id"),
+        deeplink("category_slug", "productlangrewrite").alias("deeplink"),
+        image_link("id_image", "productlangrewrite").alias("imagelink"),
+    )
 
 
 def exported_product_slugs(cat: Catalog, product_id: int | None = None) -> DataFrame:
     """``id_product``, ``productlangrewrite`` of the exported products: the parents of variants and discounts."""
-    return product_parts(cat, product_id).select("id_product", "productlangrewrite")
+    return exported_products(cat, product_id).select("id_product", "productlangrewrite")
 
 
 def product_join_distinct(cat: Catalog) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsmith.plans.pricing import product_discounts, supplier_dimension
-from feedsmith.plans.products import product_parts
+from feedsmith.plans.products import exported_products
 from feedsmith.plans.variants import names_per_variant, sorted_image_ids
 from feedsmith.sources.catalog import Catalog
 from feedsmith.sources.schema import FEED_LANGUAGE
@@ -40,7 +40,7 @@ def _variant_stats(cat: Catalog, exported: DataFrame, language: str | int = FEED
 
 
 def _per_product(cat: Catalog) -> DataFrame:
-    exported = product_parts(cat).select("id_product")
+    exported = exported_products(cat).select("id_product")
     discounts = product_discounts(cat).groupBy("id_product").agg(F.count(F.lit(1)).alias("n_discounts"))
     variants = (
         _variant_stats(cat, exported)

@@ -51,14 +51,21 @@ PARTITION_COLUMNS: dict[str, str] = {
 TEXT_COLUMNS: dict[str, tuple[str, ...]] = {"specific_price": ("from", "to")}
 
 
+_AS_TEXT = "_as_text"
+DEFAULT_PARTITIONS = 32
+
+
 def _table_query(base: str, qualified: str, quote: str, text_type: str) -> str:
-    text_cols = TEXT_COLUMNS.get(base, ())
-    if not text_cols:
-        return f"SELECT * FROM {qualified}"
-    others = [c.name for c in TABLES[base].columns if c.name not in text_cols]
-    parts = [f"{quote}{c}{quote}" for c in others]
-    parts += [f"CAST({quote}{c}{quote} AS {text_type}) AS {quote}{c}{quote}" for c in text_cols]
-    return f"SELECT {', '.join(parts)} FROM {qualified}"
+    """All columns, and next to those of ``TEXT_COLUMNS`` their values as text."""
+    columns = (f"CAST({quote}{c}{quote} AS {text_type}) AS {quote}{c}{_AS_TEXT}{quote}" for c in TEXT_COLUMNS.get(base, ()))
+    return f"SELECT {', '.join(['src.*', *columns])} FROM {qualified} src"
+
+
+def _with_text_columns(df: DataFrame, base: str) -> DataFrame:
+    """The texts in the place of their columns, which the database is then not asked for."""
+    texts = TEXT_COLUMNS.get(base, ())
+    columns = [F.col(f"{c}{_AS_TEXT}").alias(c) if c in texts else F.col(c) for c in df.columns if not c.endswith(_AS_TEXT)]
+    return df.select(*columns) if texts else df
 
 
 def read_table_jdbc(
@@ -67,9 +74,9 @@ def read_table_jdbc(
     base: str,
     prefix: str = DEFAULT_PREFIX,
     options: Mapping[str, str] | None = None,
-    num_partitions: int = 1,
+    num_partitions: int = DEFAULT_PARTITIONS,
     quote: str = "`",
-    text_type: str = "CHAR(19)",
+    text_type: str = "CHAR",
 ) -> DataFrame:
     """Read one catalog table ``prefix || base`` over JDBC, as stored.
 
@@ -79,28 +86,23 @@ def read_table_jdbc(
     opts = dict(options or {})
     qualified = f"{prefix}{base}"
     query = _table_query(base, qualified, quote, text_type)
-    reader = spark.read.format("jdbc").option("url", url).options(**opts)
     column = PARTITION_COLUMNS.get(base)
+
+    def read(**more: str) -> DataFrame:
+        return spark.read.format("jdbc").options(url=url, **opts, **more).load()
+
     if num_partitions > 1 and column:
-        bounds = (
-            reader.option(
-                "query",
-                f"SELECT MIN({quote}{column}{quote}) AS lo, MAX({quote}{column}{quote}) AS hi FROM {qualified}",
-            )
-            .load()
-            .first()
-        )
-        lo, hi = bounds[0], bounds[1]
-        if lo is not None and hi is not None and hi > lo:
-            return (
-                reader.option("dbtable", f"({query}) src")
-                .option("partitionColumn", column)
-                .option("lowerBound", str(int(lo)))
-                .option("upperBound", str(int(hi) + 1))
-                .option("numPartitions", str(num_partitions))
-                .load()
-            )
-    return reader.option("query", query).load()
+        key = f"{quote}{column}{quote}"
+        lo, hi = read(query=f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {qualified}").first()
+        if lo is not None and hi > lo:
+            ranges = {
+                "partitionColumn": column,
+                "lowerBound": str(int(lo)),
+                "upperBound": str(int(hi) + 1),
+                "numPartitions": str(num_partitions),
+            }
+            return _with_text_columns(read(dbtable=f"({query}) src", **ranges), base)
+    return _with_text_columns(read(dbtable=f"({query}) src"), base)
 
 
 def load_catalog_jdbc(
@@ -109,9 +111,9 @@ def load_catalog_jdbc(
     prefix: str = DEFAULT_PREFIX,
     options: Mapping[str, str] | None = None,
     extended: bool = True,
-    num_partitions: int = 1,
+    num_partitions: int = DEFAULT_PARTITIONS,
     quote: str = "`",
-    text_type: str = "CHAR(19)",
+    text_type: str = "CHAR",
 ) -> Catalog:
     """Read the catalog tables straight from the database, typed as in the file case."""
 
@@ -157,9 +159,9 @@ def extract_catalog(
     out_dir: str,
     prefix: str = DEFAULT_PREFIX,
     options: Mapping[str, str] | None = None,
-    num_partitions: int = 1,
+    num_partitions: int = DEFAULT_PARTITIONS,
     quote: str = "`",
-    text_type: str = "CHAR(19)",
+    text_type: str = "CHAR",
 ) -> DataFrame:
     """Copy the twelve catalog tables from the shop's database to Parquet, as they are.
 

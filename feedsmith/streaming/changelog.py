@@ -36,9 +36,12 @@ def start_changelog(
 ) -> StreamingQuery:
     """Start ``updates`` (a streaming aggregate) in update mode, appending to the changelog.
 
-    ``available_now`` processes what has arrived and stops; otherwise the query
+    The changelog gets an empty file first, so that it can be read as a typed
+    table before anything has arrived.  ``available_now`` processes what has arrived and stops; otherwise the query
     keeps running, triggered every ``processing_time``.
     """
+    empty = updates.sparkSession.createDataFrame([], updates.schema)
+    empty.withColumn(BATCH_COLUMN, F.lit(0).cast("bigint")).write.mode("append").parquet(table_dir)
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)

@@ -18,11 +18,10 @@ def read_table_stream(
 ) -> DataFrame:
     """A catalog table as a stream of the files arriving in ``folder``, typed as in batch.
 
-    ``file_glob`` picks the table's files when the folder holds several tables.
+    ``file_glob`` picks the table when the folder holds several; each match may
+    be a file or a folder of part files.
     """
     reader = spark.readStream.format(fmt).schema(TABLES[base].schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return conform(reader.load(folder), TABLES[base], source=folder)
+    return conform(reader.load(f"{folder}/{file_glob}" if file_glob else folder), TABLES[base], source=folder)

@@ -49,10 +49,10 @@ def test_compaction_keeps_the_current_table(spark, scratch):
 
 
 def test_jdbc_query_casts_zero_dates_to_text():
-    q = _table_query("specific_price", "shop_specific_price", "`", "CHAR(19)")
-    assert "CAST(`from` AS CHAR(19)) AS `from`" in q and "CAST(`to` AS CHAR(19)) AS `to`" in q
-    assert q.endswith("FROM shop_specific_price")
-    assert _table_query("product", "shop_product", "`", "CHAR(19)") == "SELECT * FROM shop_product"
+    q = _table_query("specific_price", "shop_specific_price", "`", "CHAR")
+    assert "src.*" in q and "CAST(`from` AS CHAR) AS `from_as_text`" in q and "CAST(`to` AS CHAR) AS `to_as_text`" in q
+    assert q.endswith("FROM shop_specific_price src")
+    assert _table_query("product", "shop_product", "`", "CHAR") == "SELECT src.* FROM shop_product src"
 
 
 def test_broadcast_check_bounds_rows_and_bytes(spark):
