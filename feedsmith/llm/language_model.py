@@ -86,11 +86,13 @@ class Model:
         row = np.arange(len(symbol))
         for (p, weights, rows), right in zip(self._outputs(context, symbol % WIDTH), (symbol % WIDTH, symbol // WIDTH), strict=True):
             p[row, right] -= 1
-            flat = rows.ravel()
+            flat = rows.ravel().astype(np.uint16)  # sorted by digits, which is much faster
             order = np.argsort(flat, kind="stable")
-            which, begin, times = np.unique(flat[order], return_index=True, return_counts=True)
-            slope = np.add.reduceat(p[order % len(symbol)], begin)
-            weights[which] -= RATE * slope / (times[:, None] + 50)
+            flat = flat[order]
+            begin = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
+            times = np.diff(np.append(begin, len(flat)))
+            slope = np.add.reduceat(p.take(order % len(symbol), axis=0), begin)
+            weights[flat[begin]] -= np.float32(RATE) * slope / (times[:, None] + 50).astype(np.float32)
 
 
 def _looked_up(token: np.ndarray, keys: np.ndarray, values: np.ndarray, other) -> np.ndarray:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedsmith.llm.tables import read_table, saved, texts
+from feedsmith.llm.tables import read_table, texts, written
 from feedsmith.llm.textbytes import Words, parts, windows, words
 
 LEAST_WORDS = 51
@@ -105,10 +105,10 @@ def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS, doc_id: str
     if least_words <= ANCHOR_WORDS:
         raise ValueError(f"least_words must be over {ANCHOR_WORDS}")
     docs = texts(docs, doc_id, text).where("doc_id is not null")
-    suffixes = saved(docs.mapInArrow(_suffixes(least_words), "start long, doc_id long, place long"))
+    suffixes = written(docs.mapInArrow(_suffixes(least_words), "start long, doc_id long, place long"))
     places = _in_several_documents(suffixes, "start").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
     open_texts = docs.join(places, "doc_id").withColumn("n_bytes", F.octet_length("text").cast("long"))
-    stretches = saved(open_texts.mapInArrow(_stretches(least_words), "stretch long, doc_id long, word int, start int, end int"))
+    stretches = written(open_texts.mapInArrow(_stretches(least_words), "stretch long, doc_id long, word int, start int, end int"))
     found = _in_several_documents(stretches, "stretch")
     order = Window.partitionBy("doc_id").orderBy("word")
     begins = F.coalesce(F.col("word") > F.lag("word").over(order) + least_words, F.lit(True)).cast("int")

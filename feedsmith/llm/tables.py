@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsmith.storage import checkpoint_root
+from feedsmith.storage import checkpoint_root, new_run_name
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,6 +24,17 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Like ``saved``, as compressed Parquet: for tables with many rows of small numbers.
+
+    The files stay in a new folder below the checkpoint folder.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/{new_run_name()}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def remainder(doc_id: str, n: int) -> Column:
     """CRC-32 of the id as text, modulo ``n``: a fixed split of documents into folds (NULL ids count as an empty text)."""
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % n
