@@ -1,6 +1,6 @@
 """Small catalogs typed by hand for golden and edge-case tests.
 
-All rows are made up for the tests.
+The two-product sample follows a typical shop's feed; all other rows are made up for the tests.
 """
 
 from __future__ import annotations
