@@ -1,4 +1,3 @@
-import os
 import zlib
 
 import numpy as np
@@ -10,11 +9,12 @@ from feedsmith.llm.tokenizing import tokenizer_path
 
 from .helpers import by_id, documents, made_up_words
 
+# Made up to cover the places where tokenizers cut.
 ODD = [
     None, "", " ", "  ", "a", " a", "a ", "a  b", "a \n b", "a\n\nb c", "don't we'll 'sno", "x y z  q", "a ́b", "é é É",
     "<|endoftext|>", "a <|endoftext|> b<|endoftext|>c", "<|ENDOFTEXT|> x", "İstanbul ΣΑΣ ς Straße", "12 345.67, a.b;c!!?", "\x1c a\x1cb \x85 c",
     "日本語 テスト", "🙂 🙂🙂", "x" * 50_000, " ".join(made_up_words(30_000, 5)), "word, Word. WORD: word",
-]  # fmt is odd on purpose: made up to cover the places where tokenizers cut
+]
 
 
 def test_token_counts_equal_those_of_the_whole_text(spark):
@@ -59,4 +59,3 @@ def test_every_capacity_holds():
         own = lengths[sequence == s]
         assert own.sum() <= 500 and len(own) <= 8 and (own**2).sum() <= 40_000
         assert sorted(offset[sequence == s]) == sorted(np.cumsum(own[np.argsort(offset[sequence == s])]) - own[np.argsort(offset[sequence == s])])
-    assert os.environ["TOKENIZER_DIR"]
