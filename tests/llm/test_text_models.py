@@ -60,6 +60,45 @@ def test_shared_passages_are_found_to_the_word(spark):
     assert shared_passages(documents(spark, texts).limit(0)).count() == 0
 
 
+def shared_stretches(texts, n):
+    """Every run of words that lies in ``n`` words in a row which another text has too, by comparing all of them."""
+    words = [text.split() for text in texts]
+    owners = {}
+    for i, own in enumerate(words):
+        for k in range(len(own) - n + 1):
+            owners.setdefault(tuple(own[k : k + n]), set()).add(i)
+    rows = set()
+    for i, own in enumerate(words):
+        starts = [k for k in range(len(own) - n + 1) if len(owners[tuple(own[k : k + n])]) > 1]
+        for k in starts:
+            if not any(j in starts for j in range(k - n, k)):
+                end = k
+                while later := [j for j in starts if end < j <= end + n]:
+                    end = later[-1]
+                rows.add((i, len(" ".join(["", *own[:k]])) if k else 0, len(" ".join(own[: end + n])), end - k + n))
+    return rows
+
+
+def test_shared_passages_equal_a_comparison_of_all_stretches(spark):
+    rng = np.random.default_rng(8)
+    words = np.array(made_up_words(400, 21))
+    pool = [words[rng.integers(0, 400, 200)] for _ in range(5)]
+    texts = []
+    for _ in range(60):  # cuts of five texts, some with a word changed
+        cuts = []
+        for _ in range(rng.integers(1, 4)):
+            start, long = rng.integers(0, 150), rng.integers(10, 90)
+            cut = pool[rng.integers(0, 5)][start : start + long].copy()
+            if rng.random() < 0.5:
+                cut[rng.integers(0, len(cut))] = "é"
+            cuts.append(cut)
+        texts.append(" ".join(np.concatenate(cuts)))
+    texts += texts[:5] + [texts[0]] * 3
+    for n in (25, 51):
+        found = {(r.doc_id, r.start, r.end, r.n_words) for r in shared_passages(documents(spark, texts), n).collect()}
+        assert found == shared_stretches(texts, n) and len(found) > 20
+
+
 def plain_counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
