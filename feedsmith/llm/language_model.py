@@ -31,6 +31,7 @@ WIDTH = 32  # classes, and symbols in a class
 SYMBOLS = WIDTH * WIDTH
 CLASS_BITS, MEMBER_BITS = 13, 14
 ROUNDS, BATCH, RATE = 2, 8192, 0.5
+MOST = 60  # scores are kept within this, so that their exponentials are finite
 FREQUENT_SHARE = 1 << 17  # words with at least this part of all tokens are looked up in every task
 BLOCK = 128
 END = np.uint64(0x5EED)
@@ -68,31 +69,34 @@ class Model:
         return _looked_up(token, self.words, self.symbol, SYMBOLS - 1)
 
     def _outputs(self, context: np.ndarray, group: np.ndarray):
+        """For classes, then for symbols of a class: unscaled probabilities, their sums, the weights and the features' rows."""
         of_class = (context >> np.uint64(64 - CLASS_BITS)).astype(np.int64)
         of_member = ((context >> np.uint64(20)).astype(np.int64) + group * 0x9E3B) & (1 << MEMBER_BITS) - 1
         for bias, weights, rows in ((self.class_bias, self.class_weights, of_class), (self.member_bias[group], self.member_weights, of_member)):
-            z = bias + weights[rows[0]] + weights[rows[1]] + weights[rows[2]]
-            z = np.exp(z - z.max(axis=1, keepdims=True))
-            yield z / z.sum(axis=1, keepdims=True), weights, rows
+            z = weights.take(rows[0], axis=0)
+            z += weights.take(rows[1], axis=0)
+            z += weights.take(rows[2], axis=0)
+            z += bias
+            z = np.exp(np.clip(z, -MOST, MOST, out=z), out=z)
+            yield z, z @ np.ones(WIDTH, np.float32), weights, rows
 
     def log10(self, context: np.ndarray, symbol: np.ndarray) -> np.ndarray:
         """The log10 probability of each symbol in its context."""
-        row = np.arange(len(symbol))
-        (p_class, *_), (p_member, *_) = self._outputs(context, symbol % WIDTH)
-        return np.log10(p_class[row, symbol % WIDTH].astype(float)) + np.log10(p_member[row, symbol // WIDTH].astype(float))
+        row, group, member = np.arange(len(symbol)), symbol % WIDTH, symbol // WIDTH
+        (of_class, all_classes, *_), (of_member, all_members, *_) = self._outputs(context, group)
+        return np.log10(of_class[row, group].astype(float) / all_classes) + np.log10(of_member[row, member].astype(float) / all_members)
 
     def update(self, context: np.ndarray, symbol: np.ndarray) -> None:
         """One gradient step on the mean log-likelihood of a batch, each feature's step by how often it occurs."""
-        row = np.arange(len(symbol))
-        for (p, weights, rows), right in zip(self._outputs(context, symbol % WIDTH), (symbol % WIDTH, symbol // WIDTH), strict=True):
-            p[row, right] -= 1
-            flat = rows.ravel().astype(np.uint16)  # sorted by digits, which is much faster
-            order = np.argsort(flat, kind="stable")
-            flat = flat[order]
-            begin = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
-            times = np.diff(np.append(begin, len(flat)))
-            slope = np.add.reduceat(p.take(order % len(symbol), axis=0), begin)
-            weights[flat[begin]] -= np.float32(RATE) * slope / (times[:, None] + 50).astype(np.float32)
+        row, pair = np.arange(len(symbol)), np.arange(WIDTH // 2)
+        for (z, total, weights, rows), right in zip(self._outputs(context, symbol % WIDTH), (symbol % WIDTH, symbol // WIDTH), strict=True):
+            z /= -total[:, None]
+            z[row, right] += 1
+            rate = np.float32(RATE) / (np.bincount(rows.ravel(), minlength=len(weights)) + 50).astype(np.float32)
+            pairs = weights.reshape(-1).view(np.complex64)  # two weights are added at a time
+            for feature in rows:
+                step = z * rate.take(feature)[:, None]
+                np.add.at(pairs, (feature[:, None] * (WIDTH // 2) + pair).ravel(), step.reshape(-1).view(np.complex64))
 
 
 def _looked_up(token: np.ndarray, keys: np.ndarray, values: np.ndarray, other) -> np.ndarray:
