@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedsmith.functions.ids import parse_product_id
-from feedsmith.plans import checks, diff, feed, pricing, products, stats, variants
+from feedsmith.plans import checks, diff, feed, items, offers, pricing, products, stats, variants
+from feedsmith.plans.dimensions import language_table
 from feedsmith.sinks import xml
-from feedsmith.sources.catalog import DEFAULT_PREFIX, Catalog, load_catalog, load_table, table_row_counts
-from feedsmith.storage import job_dir, new_run_name
+from feedsmith.sources.catalog import DEFAULT_PREFIX, Catalog, load_catalog, table_row_counts
+from feedsmith.sources.schema import FEED_LANGUAGE
+from feedsmith.storage import checkpoint_root, job_dir, new_run_name
 from feedsmith.streaming import (
     current_table,
     read_table_stream,
@@ -123,6 +125,33 @@ def discount_rows(spark: SparkSession, location: str) -> DataFrame:
     return pricing.discount_rows(_catalog(spark, location))
 
 
+def variant_details(spark: SparkSession, location: str, language: str | int = FEED_LANGUAGE) -> DataFrame:
+    return variants.variant_details(_catalog(spark, location), language)
+
+
+# Items to order, for marketplaces.
+
+
+def variant_stock_pick(spark: SparkSession, location: str) -> DataFrame:
+    return items.variant_stock_pick(_catalog(spark, location))
+
+
+def item_feed(spark: SparkSession, location: str) -> DataFrame:
+    return items.item_feed(_catalog(spark, location))
+
+
+def item_feed_problems(spark: SparkSession, location: str) -> DataFrame:
+    return items.item_feed_problems(_catalog(spark, location))
+
+
+def item_sale_prices(spark: SparkSession, location: str, sale: offers.Sale = offers.Sale()) -> DataFrame:
+    return offers.item_sale_prices(_catalog(spark, location), sale)
+
+
+def item_margins(spark: SparkSession, location: str, sale: offers.Sale = offers.Sale()) -> DataFrame:
+    return offers.item_margins(_catalog(spark, location), sale)
+
+
 # Checks of the extract and figures of the feed.
 
 
@@ -242,6 +271,19 @@ def feed_diff(spark: SparkSession, old_path: str, new_path: str) -> DataFrame:
     return diff.feed_diff(spark.read.parquet(old_path), spark.read.parquet(new_path))
 
 
+def feed_update_folder(spark: SparkSession, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Write what changed between two feed snapshots, for partners that take updates.
+
+    Returns one row per product that differs: its ``change``, and its element in
+    the new feed as ``product_xml``, NULL for a removed product.
+    """
+    checkpoint_root(spark)
+    changes = diff.feed_diff(old, new).drop("sections").checkpoint()
+    run_dir = xml.write_feed_update(new, changes, job_dir(spark, "feed_update_folder"))
+    elements = xml.read_product_elements(spark, f"{run_dir}/{xml.UPDATED_PRODUCTS}")
+    return changes.join(elements, "product_id", "left")
+
+
 def save_feed_snapshot(spark: SparkSession, location: str, out_dir: str, extended: bool = True) -> str:
     """Save the nested feed as a Parquet snapshot in a new run folder; return its path."""
     cat = _catalog(spark, location, extended=extended)
@@ -288,7 +330,8 @@ def stream_variant_names(
     work = work_dir or f"{job_dir(spark, 'stream_variant_names')}/{new_run_name()}"
     glob = file_glob if file_glob is not None else f"{prefix}product_attribute_combination*"
     links = read_table_stream(spark, location, "product_attribute_combination", glob)
-    texts = load_table(spark, location, "attribute_lang", prefix)
-    query = start_changelog(variant_name_updates(links, texts), f"{work}/checkpoint", f"{work}/table")
+    cat = _catalog(spark, location, prefix=prefix)
+    updates = variant_name_updates(links, cat.attribute_lang, languages=language_table(cat))
+    query = start_changelog(updates, f"{work}/checkpoint", f"{work}/table")
     query.awaitTermination()
     return current_table(spark, f"{work}/table", ["id_product_attribute"]).select("id_product_attribute", "name")

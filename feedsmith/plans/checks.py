@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from feedsmith.functions.xmltext import has_xml_forbidden, strip_xml_forbidden
 from feedsmith.operators.joins import fit_for_broadcast, sized_broadcast
+from feedsmith.plans.variants import with_image_ids
 from feedsmith.sources.catalog import Catalog
 
 
@@ -83,7 +84,7 @@ def orphan_child_rows(cat: Catalog) -> DataFrame:
         ),
         _count_unknown(
             "variant_image_unknown_image",
-            cat.product_attribute.select(F.explode("image_ids").alias("id_image")),
+            with_image_ids(cat, cat.product_attribute).select(F.explode("image_ids").alias("id_image")),
             "id_image",
             images,
         ),

@@ -39,30 +39,25 @@ def feed_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """Products added, removed or changed between two feed snapshots.
 
     Columns: ``product_id``, ``change`` (``added``, ``removed`` or ``changed``)
-    and ``changed_sections``, the sorted names of the sections that differ
-    (``product`` for the product fields, else the list's name); a section present
-    in only one snapshot counts as changed.  Unchanged products are not listed.
+    and ``sections``, the names of the sections that differ: ``product`` for the
+    product fields, then the lists by their names, in feed order.  A section
+    present in only one snapshot counts as changed.  Unchanged products are not
+    listed.
     """
     sections = feed_sections(old)
     for name, columns in feed_sections(new).items():
         merged = sections.setdefault(name, [])
         merged.extend(c for c in columns if c not in merged)
-    names = sorted(sections)
+    names = list(sections)
     a = _digests(old, sections).select(KEY, *[F.col(f"d_{n}").alias(f"a_{n}") for n in names], F.lit(True).alias("in_old"))
     b = _digests(new, sections).select(KEY, *[F.col(f"d_{n}").alias(f"b_{n}") for n in names], F.lit(True).alias("in_new"))
     joined = a.join(b, KEY, "full_outer")
-    differs = [
-        F.when(~F.col(f"a_{n}").eqNullSafe(F.col(f"b_{n}")), F.lit(n)) for n in names
-    ]
-    changed = F.filter(F.array(*differs), lambda x: x.isNotNull())
+    differs = [F.when(F.col(f"a_{n}") != F.col(f"b_{n}"), F.lit(n)) for n in names]
+    changed = F.array_compact(F.array(*differs))
     result = joined.select(
         KEY,
-        F.when(F.col("in_old").isNull(), F.lit("added"))
-        .when(F.col("in_new").isNull(), F.lit("removed"))
-        .otherwise(F.lit("changed"))
-        .alias("change"),
-        F.when(F.col("in_old").isNull() | F.col("in_new").isNull(), F.array().cast("array<string>"))
-        .otherwise(changed)
-        .alias("changed_sections"),
+        F.when(F.col("in_old").isNull(), "added").when(F.col("in_new").isNull(), "removed").otherwise("changed").alias("change"),
+        # A product in one snapshot only has no digests to compare, which leaves its array empty.
+        changed.alias("sections"),
     )
-    return result.where((F.col("change") != "changed") | (F.size("changed_sections") > 0))
+    return result.where((F.col("change") != "changed") | (F.size("sections") > 0))

@@ -12,7 +12,7 @@ with a shuffle, where adaptive execution splits skewed keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsmith.operators.joins import fit_for_broadcast, sized_broadcast
@@ -22,7 +22,7 @@ from feedsmith.sources.schema import FEED_LANGUAGE, LANGUAGE_IDS
 
 
 def language_id(language: str | int) -> int:
-    """The shop's id for an ISO language code (or an id given as is)."""
+    """The id of an ISO language code in a shop without a language table (or an id given as is)."""
     if isinstance(language, int) and not isinstance(language, bool):
         return language
     try:
@@ -31,6 +31,20 @@ def language_id(language: str | int) -> int:
         raise ValueError(f"unknown language {language!r}; known: {', '.join(LANGUAGE_IDS)}") from None
 
 
+def language_key(language: str | int, languages: DataFrame | None = None) -> Column:
+    """The id of a language as a column; a code is looked up in the shop's ``languages`` table if it has one.
+
+    A code that the table lacks gives NULL, so no text is in that language.
+    """
+    if languages is None or not isinstance(language, str):
+        return F.lit(language_id(language)).cast("bigint")
+    return languages.where(F.col("iso_code") == language).agg(F.min("id_lang")).scalar()
+
+
+def language_table(cat: Catalog) -> DataFrame | None:
+    return cat.lang if "lang" in cat else None
+
+
 def brands(cat: Catalog) -> DataFrame:
     """``id_manufacturer``, ``brand``: the brand names as stored."""
     return cat.manufacturer.select("id_manufacturer", F.col("name").alias("brand"))
@@ -48,7 +62,7 @@ def attribute_names(cat: Catalog, language: str | int | None = FEED_LANGUAGE) ->
     """``id_attribute``, ``id_lang``, ``name``: attribute texts, of one language or of all."""
     names = cat.attribute_lang.select("id_attribute", "id_lang", "name")
     if language is not None:
-        names = names.where(F.col("id_lang") == F.lit(language_id(language)).cast("bigint"))
+        names = names.where(F.col("id_lang") == language_key(language, language_table(cat)))
     return names
 
 
@@ -61,31 +75,30 @@ def suppliers(cat: Catalog) -> DataFrame:
 SOURCE_TABLES = {"brand": "manufacturer", "category": "category_lang", "attribute": "attribute_lang", "supplier": "supplier"}
 
 
-def measure(cat: Catalog, *kinds: str) -> None:
-    """Check the sizes of these dimensions in one job, unless known; plans that need several call this first."""
+def measure(cat: Catalog, *kinds: str, **others: DataFrame) -> None:
+    """Check the sizes of these dimensions, and of ``others``, in one job, unless known; plans that need several call this first."""
     sizes = cat.memo("dimension_checks", dict)
-    unknown = {kind: cat[SOURCE_TABLES[kind]] for kind in kinds if kind not in sizes}
-    sizes.update(fit_for_broadcast(unknown))
+    tables = {kind: cat[SOURCE_TABLES[kind]] for kind in kinds} | others
+    sizes.update(fit_for_broadcast({name: table for name, table in tables.items() if name not in sizes}))
 
 
-def _dimension(cat: Catalog, kind: str, language: str) -> DataFrame:
-    if kind == "attribute":
-        return attribute_names(cat, None) if language == "None" else attribute_names(cat, language).drop("id_lang")
-    return {"brand": brands, "category": category_pick, "supplier": suppliers}[kind](cat)
+def measured(cat: Catalog, name: str, table: DataFrame) -> DataFrame:
+    """``table`` marked for broadcast when its size check, known under ``name``, passed."""
+    measure(cat, **{name: table})
+    return sized_broadcast(table, cat.memo("dimension_checks", dict)[name])
 
 
-def dimension(cat: Catalog, name: str) -> DataFrame:
+def dimension(cat: Catalog, kind: str) -> DataFrame:
     """A dimension of the catalog, marked for broadcast when its size check passed; only its own table is read."""
-    kind, _, language = name.partition(":")
+    make = {"brand": brands, "category": category_pick, "supplier": suppliers}[kind]
     measure(cat, kind)
-    small = cat.memo("dimension_checks", dict)[kind]
-    return cat.memo(f"dimension:{name}", lambda: sized_broadcast(_dimension(cat, kind, language), small))
+    return cat.memo(f"dimension:{kind}", lambda: measured(cat, kind, make(cat)))
 
 
 def attribute_dimension(cat: Catalog, language: str | int | None = FEED_LANGUAGE) -> DataFrame:
     """Attribute texts of one language (``id_attribute``, ``name``), or of all (with ``id_lang``)."""
-    if language is None:
-        return dimension(cat, "attribute:None")
-    if language == FEED_LANGUAGE or language == LANGUAGE_IDS[FEED_LANGUAGE]:
-        return dimension(cat, f"attribute:{FEED_LANGUAGE}")
-    return dimension(cat, f"attribute:{language}")
+    measure(cat, "attribute")
+    names = attribute_names(cat, language)
+    return cat.memo(
+        f"attributes:{language!r}", lambda: measured(cat, "attribute", names if language is None else names.drop("id_lang"))
+    )

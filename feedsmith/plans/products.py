@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from feedsmith.functions.links import deeplink, image_link
 from feedsmith.operators.joins import broadcast_if_small, fit_for_broadcast, sized_broadcast
 from feedsmith.operators.pick import asc, desc, first_per_key
-from feedsmith.plans.dimensions import dimension, measure
+from feedsmith.plans.dimensions import dimension, measure, measured
 from feedsmith.sources.catalog import Catalog
 
 # Output columns of a product, in feed order.  ``wholesale_price`` is only in
@@ -88,6 +88,13 @@ def slug_pick(cat: Catalog) -> DataFrame:
     return picked.select("id_product", F.col("link_rewrite").alias("productlangrewrite"))
 
 
+def title_pick(cat: Catalog) -> DataFrame:
+    """``id_product``, ``title``, ``productlangrewrite`` of the text row that :func:`text_pick` chooses."""
+    t = cat.product_lang.select("id_product", "id_lang", "link_rewrite", "name")
+    picked = first_per_key(t, ["id_product"], ["id_lang", "link_rewrite", "name"])
+    return picked.select("id_product", F.col("name").alias("title"), F.col("link_rewrite").alias("productlangrewrite"))
+
+
 def cover_image(cat: Catalog) -> DataFrame:
     """``id_product``, ``id_image``: the lowest image id of each product."""
     return cat.image.groupBy("id_product").agg(F.min("id_image").alias("id_image"))
@@ -160,10 +167,18 @@ def exported_products(cat: Catalog, product_id: int | None = None) -> DataFrame:
     """``id_product`` of the exported products and what their links are made of, without reading descriptions."""
     return cat.memo(
         f"exported_products:{product_id}",
-        lambda: _exported(cat, product_id, slug_pick(cat)).select("id_product", "productlangrewrite", "category_slug", "id_image"),
+        lambda: _exported(cat, product_id, slug_pick(cat)).select(
+            "id_product", "price", "productlangrewrite", "category_slug", "id_image"
+        ),
     )
 
 
+def titled_products(cat: Catalog) -> DataFrame:
+    """The exported products' barcodes, titles, prices and what their links are made of, without reading descriptions."""
+    columns = ["id_product", "ean13", "price", "title", "productlangrewrite", "category_slug", "id_image"]
+    return _exported(cat, None, title_pick(cat)).select(*columns)
+
+
 def _product_parts(cat: Catalog, product_id: int | None) -> DataFrame:
     return _exported(cat, product_id, text_pick(cat)).select(
         "id_product",
@@ -229,32 +244,33 @@ def product_join_distinct(cat: Catalog) -> DataFrame:
     """Every distinct combination of product fields over the unreduced five-table join.
 
     Each side is first reduced to the distinct values that reach the output
-    (quantities, texts, category slugs, image ids per key), which gives the same
-    distinct result with a smaller join.  Product and brand ids are unique, so
-    two joined rows can only be equal when the product slug is NULL (their
-    links are then NULL whatever the category slug and image): only those rows
-    go through a ``distinct``, and the rest are not shuffled again.
+    (quantities, texts, category slugs, image ids per key), and product and brand
+    ids are unique, so the joined rows differ without a further ``distinct``.  A
+    text without a slug has neither link: there, a category text and an image
+    only have to exist, and adding them all would only repeat the row.
     """
     p = cat.product.select(
         "id_product", "id_manufacturer", "id_category_default", "ean13", "price", "wholesale_price", "reference", "active"
     )
-    stock = cat.stock_available.select("id_product", "quantity").distinct()
-    texts = cat.product_lang.select("id_product", "name", "link_rewrite", "description").distinct()
+    stock = cat.stock_available.select("id_product", F.col("quantity").alias("available_stock")).distinct()
+    texts = cat.product_lang.select(
+        "id_product", F.col("name").alias("title"), F.col("link_rewrite").alias("productlangrewrite"), "description"
+    ).distinct()
     images = cat.image.select("id_product", "id_image").distinct()
-    category_texts = cat.category_lang.select("id_category", F.col("link_rewrite").alias("category_slug")).distinct()
-    small = fit_for_broadcast({"category": category_texts})
-    categories = sized_broadcast(category_texts, small["category"])
-    joined = (
-        p.join(brand_dimension(cat), "id_manufacturer")
-        .join(categories, p.id_category_default == categories.id_category)
-        .join(stock.withColumnRenamed("quantity", "available_stock"), "id_product")
-        .join(texts.withColumnRenamed("name", "title").withColumnRenamed("link_rewrite", "productlangrewrite"), "id_product")
-        .join(images, "id_product")
+    category_texts = cat.category_lang.select(
+        F.col("id_category").alias("id_category_default"), F.col("link_rewrite").alias("category_slug")
+    ).distinct()
+    measure(cat, "brand", "category")
+    categories = measured(cat, "category", category_texts)
+    joined = p.join(brand_dimension(cat), "id_manufacturer").join(stock, "id_product").join(texts, "id_product")
+    with_slug = joined.where("productlangrewrite is not null").join(categories, "id_category_default").join(images, "id_product")
+    without_slug = (
+        joined.where("productlangrewrite is null")
+        .join(categories, "id_category_default", "left_semi")
+        .join(images, "id_product", "left_semi")
+        .withColumns({"category_slug": F.lit(None).cast("string"), "id_image": F.lit(None).cast("bigint")})
     )
-    rows = product_output(joined)
-    with_slug = rows.where(F.col("productlangrewrite").isNotNull())
-    without_slug = rows.where(F.col("productlangrewrite").isNull()).distinct()
-    return with_slug.unionByName(without_slug)
+    return product_output(with_slug).unionByName(product_output(without_slug))
 
 
 def product_rows_by_language(cat: Catalog) -> DataFrame:

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from feedsmith.plans.pricing import product_discounts, supplier_dimension
 from feedsmith.plans.products import exported_products
-from feedsmith.plans.variants import names_per_variant, sorted_image_ids
+from feedsmith.plans.variants import names_per_variant, sorted_image_ids, with_image_ids
 from feedsmith.sources.catalog import Catalog
 from feedsmith.sources.schema import FEED_LANGUAGE
 
 
 def _variant_stats(cat: Catalog, exported: DataFrame, language: str | int = FEED_LANGUAGE) -> DataFrame:
-    v = cat.product_attribute.select("id_product_attribute", "id_product", "image_ids").join(exported, "id_product")
+    variants = with_image_ids(cat, cat.product_attribute).select("id_product_attribute", "id_product", "image_ids")
+    v = variants.join(exported, "id_product")
     names = names_per_variant(cat, language).select("id_product_attribute", F.lit(True).alias("named"))
     supplier_counts = (
         cat.product_supplier.where(F.col("id_product_attribute") != 0)

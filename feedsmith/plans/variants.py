@@ -13,8 +13,10 @@ the map side), then a broadcast lookup of the small attribute-text dimension,
 then ``listagg`` per variant, which reuses the same partitioning.  No step
 groups or shuffles on the attribute id.
 
-A variant's images come from its own ``image_ids`` list, so listing them
-needs no join or shuffle: they are sorted by id and numbered in place.
+A variant's images come from its own ``image_ids`` list where the extract has
+it, so listing them needs no join or shuffle: they are sorted by id and numbered
+in place.  Tables copied from a shop's database link variants to images in a
+table of its own, which is grouped on the variant id first.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from feedsmith.functions.links import image_link, legacy_image_link
 from feedsmith.plans.products import exported_product_slugs
 from feedsmith.sources.catalog import Catalog
-from feedsmith.plans.dimensions import attribute_dimension
+from feedsmith.plans.dimensions import attribute_dimension, language_table
 from feedsmith.sources.schema import FEED_LANGUAGE, LANGUAGE_IDS
 
 NAME_SEPARATOR = " - "
@@ -74,19 +76,27 @@ def variant_names(cat: Catalog, language: str | int = FEED_LANGUAGE) -> DataFram
 
 
 def variant_names_by_language(cat: Catalog, languages: tuple[int, ...] | None = None) -> DataFrame:
-    """One row per variant and shop language: ``id_product_attribute``, ``id_lang``, ``name``."""
-    langs = languages or tuple(sorted(LANGUAGE_IDS.values()))
+    """One row per variant and shop language: ``id_product_attribute``, ``id_lang``, ``name``.
+
+    A variant's names meet in one row, keyed by language, so the links are
+    shuffled once and the join with the variants uses the same partitioning.
+    """
+    table = language_table(cat)
+    if languages is None and table is not None:
+        langs = table.agg(F.sort_array(F.collect_set("id_lang"))).scalar()
+    else:
+        langs = F.array(*[F.lit(i).cast("bigint") for i in languages or sorted(LANGUAGE_IDS.values())])
     named = linked_attributes(cat).join(attribute_dimension(cat, None), "id_attribute")
     names = (
-        named.where(F.col("name").isNotNull())
+        named.where(F.col("name").isNotNull() & F.col("id_lang").isNotNull())
         .groupBy("id_product_attribute", "id_lang")
         .agg(join_names("name").alias("name"))
+        .groupBy("id_product_attribute")
+        .agg(F.map_from_entries(F.collect_list(F.struct("id_lang", "name"))).alias("names"))
     )
-    grid = cat.product_attribute.select(
-        "id_product_attribute",
-        F.explode(F.array(*[F.lit(i).cast("bigint") for i in langs])).alias("id_lang"),
-    )
-    return grid.join(names, ["id_product_attribute", "id_lang"], "left")
+    variants = cat.product_attribute.select("id_product_attribute").join(names, "id_product_attribute", "left")
+    by_language = variants.select("id_product_attribute", "names", F.explode(langs).alias("id_lang"))
+    return by_language.select("id_product_attribute", "id_lang", F.col("names")[F.col("id_lang")].alias("name"))
 
 
 def variant_attribute_pairs(cat: Catalog, language: str | int = FEED_LANGUAGE) -> DataFrame:
@@ -97,6 +107,25 @@ def variant_attribute_pairs(cat: Catalog, language: str | int = FEED_LANGUAGE) -
     )
 
 
+def variants_of_product(cat: Catalog, product_id: int) -> DataFrame:
+    """``id_product_attribute`` of one product's variants."""
+    return cat.product_attribute.where(F.col("id_product") == F.lit(product_id).cast("bigint")).select("id_product_attribute")
+
+
+def with_image_ids(cat: Catalog, variants: DataFrame, variant_ids: DataFrame | None = None) -> DataFrame:
+    """The variants with ``image_ids``: their own list, or the images that the shop's link table names.
+
+    ``variant_ids`` says which variants these are, if not all.
+    """
+    if "product_attribute_image" not in cat:
+        return variants
+    links = cat.product_attribute_image
+    if variant_ids is not None:
+        links = links.join(variant_ids, "id_product_attribute", "left_semi")
+    lists = links.groupBy("id_product_attribute").agg(F.sort_array(F.collect_list("id_image")).alias("image_ids"))
+    return variants.drop("image_ids").join(lists, "id_product_attribute", "left")
+
+
 def exported_variants(cat: Catalog, product_id: int | None = None) -> DataFrame:
     """Variants of exported products with their parent's slug (``productlangrewrite``)."""
     v = cat.product_attribute
@@ -142,7 +171,7 @@ def variant_images(cat: Catalog) -> DataFrame:
     ``position`` numbers the variant's ids after sorting them ascending; a
     variant image link uses the parent product's slug, or ``''`` without one.
     """
-    v = exported_variants(cat)
+    v = with_image_ids(cat, exported_variants(cat))
     exploded = v.select(
         "id_product_attribute",
         "productlangrewrite",
@@ -159,7 +188,14 @@ def variant_images(cat: Catalog) -> DataFrame:
 
 def nest_variant_images(cat: Catalog) -> DataFrame:
     """One row per exported variant with its ``images`` list (empty, never NULL, when it has none)."""
-    return exported_variants(cat).select("id_product_attribute", images_list().alias("images"))
+    variants = with_image_ids(cat, exported_variants(cat))
+    return variants.select("id_product_attribute", images_list().alias("images"))
+
+
+def variant_details(cat: Catalog, language: str | int = FEED_LANGUAGE) -> DataFrame:
+    """One row per exported variant with its fields, its ``name`` in a language, and its ``images`` list."""
+    v = with_image_ids(cat, exported_variants(cat)).join(names_per_variant(cat, language), "id_product_attribute", "left")
+    return v.select(F.col("id_product").alias("product_id"), *VARIANT_COLUMNS, "name", images_list().alias("images"))
 
 
 def variant_images_outside_product(cat: Catalog) -> DataFrame:
@@ -167,9 +203,9 @@ def variant_images_outside_product(cat: Catalog) -> DataFrame:
 
     One row per non-NULL element of a variant's ``image_ids`` whose image is not
     an image of the variant's own product; ``list_position`` is the 1-based
-    place in the stored list.
+    place in the stored list (by image id, if a link table holds the images).
     """
-    v = cat.product_attribute.select(
+    v = with_image_ids(cat, cat.product_attribute).select(
         "id_product_attribute",
         F.col("id_product").alias("variant_product"),
         F.posexplode("image_ids").alias("pos", "id_image"),

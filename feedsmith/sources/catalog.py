@@ -9,7 +9,7 @@ filters and projections reach the Parquet reader.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from feedsmith.sources.schema import BASE_NAMES, TABLES, Table
+from feedsmith.sources.schema import BASE_NAMES, DATABASE_TABLES, TABLES, Table
 
 DEFAULT_PREFIX = "shop_"
 
@@ -88,14 +88,17 @@ class Catalog:
         return Catalog(merged, self.extended, self._loader, self._names)
 
 
-def conform(df: DataFrame, table: Table, extended: bool = True, source: str = "") -> DataFrame:
+def conform(
+    df: DataFrame, table: Table, extended: bool = True, source: str = "", not_needed: Collection[str] = ()
+) -> DataFrame:
     """Select the declared columns of ``table`` from ``df`` with their declared types.
 
     Extra columns are ignored.  A missing required column raises
-    :class:`CatalogError`; a missing optional one becomes a typed NULL.
+    :class:`CatalogError`; a missing optional one, or one in ``not_needed``,
+    becomes a typed NULL.
     """
     present = {c.lower(): c for c in df.columns}
-    required = set(table.required_columns(extended))
+    required = set(table.required_columns(extended)) - set(not_needed)
     missing = [c.name for c in table.columns if c.name in required and c.name.lower() not in present]
     if missing:
         where = f" in {source}" if source else ""
@@ -119,6 +122,10 @@ def table_names(extended: bool = True) -> list[str]:
     return [n for n in BASE_NAMES if extended or not TABLES[n].extended_only]
 
 
+def _declared(name: str) -> Table:
+    return TABLES[name] if name in TABLES else DATABASE_TABLES[name]
+
+
 def load_tables(
     read: Callable[[str], DataFrame],
     names: Iterable[str],
@@ -127,28 +134,20 @@ def load_tables(
 ) -> Catalog:
     """A :class:`Catalog` whose tables come from a reader mapping a base name to a raw DataFrame.
 
-    Tables are read and checked on first use.
+    Tables are read and checked on first use.  Variants need no ``image_ids`` when
+    ``names`` has the table that links them to their images.
     """
+    names = list(names)
+    not_needed = {"product_attribute": ("image_ids",)} if "product_attribute_image" in names else {}
 
     def load(name: str) -> DataFrame:
         try:
             raw = read(name)
         except AnalysisException as err:
             raise CatalogError(f"catalog table {describe(name)} cannot be read: {err}") from err
-        return conform(raw, TABLES[name], extended, describe(name))
-
-    return Catalog({}, extended, load, list(names))
+        return conform(raw, _declared(name), extended, describe(name), not_needed.get(name, ()))
 
-
-def load_table(
-    spark: SparkSession,
-    location: str | None,
-    base: str,
-    prefix: str = DEFAULT_PREFIX,
-    fmt: str = "parquet",
-) -> DataFrame:
-    """Read one catalog table with its declared types, as :func:`load_catalog` does."""
-    return _reader(spark, location, prefix, fmt, None, True, [base])[base]
+    return Catalog({}, extended, load, names)
 
 
 def load_catalog(
@@ -168,7 +167,8 @@ def load_catalog(
     ``location`` as an optional database name.  For a relational database use
     :func:`feedsmith.sources.jdbc.load_catalog_jdbc`.
 
-    The basic feed (``extended=False``) needs neither ``wholesale_price`` nor the
+    The table that links variants to images and the language table are used when
+    they are there, as in a copy of the shop's database.  The basic feed (``extended=False``) needs neither ``wholesale_price`` nor the
     discount and supplier tables, so those are not read.  Call
     :meth:`Catalog.load_all` to check every table at once.
     """
@@ -183,6 +183,9 @@ def _reader(spark, location, prefix, fmt, suffix, extended, names) -> Catalog:
 
         def describe(name: str) -> str:
             return f"{location}.{prefix}{name}" if location else f"{prefix}{name}"
+
+        def there(name: str) -> bool:
+            return spark.catalog.tableExists(describe(name))
     else:
         ext = suffix if suffix is not None else (".parquet" if fmt == "parquet" else "")
         base = (location or ".").rstrip("/")
@@ -190,16 +193,19 @@ def _reader(spark, location, prefix, fmt, suffix, extended, names) -> Catalog:
         def describe(name: str) -> str:
             return f"{base}/{prefix}{name}{ext}"
 
+        def there(name: str) -> bool:
+            return _modification_time(spark, describe(name)) is not None
+
         def read(name: str) -> DataFrame:
             path = describe(name)
             schema = _file_schema(spark, fmt, path)
-            wanted = {c.name.lower() for c in TABLES[name].columns}
+            wanted = {c.name.lower() for c in _declared(name).columns}
             fields = [f for f in schema.fields if f.name.lower() in wanted]
             if not fields:
                 return spark.read.format(fmt).schema(schema).load(path)
             return spark.read.format(fmt).schema(T.StructType(fields)).load(path)
 
-    return load_tables(read, names, extended, describe)
+    return load_tables(read, [*names, *(n for n in DATABASE_TABLES if n not in names and there(n))], extended, describe)
 
 
 # Schemas of the files read in this process, by (format, path, modification
@@ -207,17 +213,20 @@ def _reader(spark, location, prefix, fmt, suffix, extended, names) -> Catalog:
 _SCHEMAS: dict[tuple[str, str, int], T.StructType] = {}
 
 
-def _modification_time(spark: SparkSession, path: str) -> int:
+def _modification_time(spark: SparkSession, path: str) -> int | None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
-        raise CatalogError(f"catalog table {path} does not exist")
+        return None
     return int(fs.getFileStatus(p).getModificationTime())
 
 
 def _file_schema(spark: SparkSession, fmt: str, path: str) -> T.StructType:
-    key = (fmt, path, _modification_time(spark, path))
+    modified = _modification_time(spark, path)
+    if modified is None:
+        raise CatalogError(f"catalog table {path} does not exist")
+    key = (fmt, path, modified)
     if key not in _SCHEMAS:
         _SCHEMAS[key] = spark.read.format(fmt).load(path).schema
     return _SCHEMAS[key]

@@ -17,7 +17,7 @@ Two details of shop databases are handled here:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ from feedsmith.sources.catalog import (
     load_tables,
     table_names,
 )
-from feedsmith.sources.schema import TABLES
+from feedsmith.sources.schema import DATABASE_TABLES
 
 # The numeric column each table is split on for parallel reads.
 PARTITION_COLUMNS: dict[str, str] = {
@@ -44,6 +44,8 @@ PARTITION_COLUMNS: dict[str, str] = {
     "specific_price": "id_specific_price",
     "product_supplier": "id_product_supplier",
     "supplier": "id_supplier",
+    "product_attribute_image": "id_product_attribute",
+    "lang": "id_lang",
 }
 
 # Columns copied as text because the database may hold values (zero dates)
@@ -51,6 +53,11 @@ PARTITION_COLUMNS: dict[str, str] = {
 TEXT_COLUMNS: dict[str, tuple[str, ...]] = {"specific_price": ("from", "to")}
 
 
+def database_table_names(extended: bool = True) -> list[str]:
+    """Base names of the tables to read from a shop's database: the catalog tables, image links and languages."""
+    return [*table_names(extended), *DATABASE_TABLES]
+
+
 _AS_TEXT = "_as_text"
 DEFAULT_PARTITIONS = 32
 
@@ -120,7 +127,7 @@ def load_catalog_jdbc(
     def read(name: str) -> DataFrame:
         return read_table_jdbc(spark, url, name, prefix, options, num_partitions, quote, text_type)
 
-    return load_tables(read, table_names(extended), extended, lambda n: f"{prefix}{n}")
+    return load_tables(read, database_table_names(extended), extended, lambda n: f"{prefix}{n}")
 
 
 def copy_tables(
@@ -128,8 +135,9 @@ def copy_tables(
     read: Callable[[str], DataFrame],
     out_dir: str,
     prefix: str = DEFAULT_PREFIX,
+    names: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Copy the twelve catalog tables, as ``read(base name)`` returns them, to ``out_dir``.
+    """Copy the named tables (by default the twelve of the feeds), as ``read(base name)`` returns them, to ``out_dir``.
 
     Each table becomes the Parquet dataset ``out_dir/prefix||base.parquet``,
     written with Spark's commit protocol into a folder that must not exist yet,
@@ -139,7 +147,7 @@ def copy_tables(
     """
     base_dir = out_dir.rstrip("/")
     counts = []
-    for base in table_names(True):
+    for base in names or table_names(True):
         target = f"{base_dir}/{prefix}{base}.parquet"
         read(base).write.mode("errorifexists").parquet(target)
         counts.append(
@@ -163,7 +171,7 @@ def extract_catalog(
     quote: str = "`",
     text_type: str = "CHAR",
 ) -> DataFrame:
-    """Copy the twelve catalog tables from the shop's database to Parquet, as they are.
+    """Copy the catalog tables, image links and languages from the shop's database to Parquet, as they are.
 
     Tables are read in ``num_partitions`` key ranges each; decimals keep their
     scale, text its bytes, and zero dates are copied as text.  See
@@ -173,4 +181,4 @@ def extract_catalog(
     def read(base: str) -> DataFrame:
         return read_table_jdbc(spark, url, base, prefix, options, num_partitions, quote, text_type)
 
-    return copy_tables(spark, read, out_dir, prefix)
+    return copy_tables(spark, read, out_dir, prefix, database_table_names())

@@ -168,7 +168,17 @@ TABLES: dict[str, Table] = {
 
 BASE_NAMES: tuple[str, ...] = tuple(TABLES)
 
-# Language ids of the shop, fixed by its installation: English, Spanish,
-# French and Catalan.  Variant names in the feed are in Spanish.
+# Two more tables that the shop's database holds.  An extract may leave them out:
+# variants then list their images in ``image_ids``, and languages have the ids of ``LANGUAGE_IDS``.
+DATABASE_TABLES: dict[str, Table] = {
+    t.name: t
+    for t in [
+        _t("product_attribute_image", Column("id_product_attribute", ID), Column("id_image", ID)),
+        _t("lang", Column("id_lang", ID), Column("iso_code", TEXT)),
+    ]
+}
+
+# Language ids of a shop without a language table, fixed by its installation: English,
+# Spanish, French and Catalan.  Variant names in the feed are in Spanish.
 LANGUAGE_IDS: dict[str, int] = {"en": 1, "es": 2, "fr": 3, "ca": 4}
 FEED_LANGUAGE = "es"

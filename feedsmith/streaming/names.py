@@ -14,16 +14,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsmith.operators.joins import broadcast_if_small
-from feedsmith.plans.dimensions import language_id
+from feedsmith.plans.dimensions import language_key
 from feedsmith.plans.variants import NAME_COLLATION, NAME_SEPARATOR
 from feedsmith.sources.schema import FEED_LANGUAGE
 
 
-def variant_name_updates(links: DataFrame, attribute_lang: DataFrame, language: str | int = FEED_LANGUAGE) -> DataFrame:
-    """Streaming aggregate: ``id_product_attribute``, ``name`` per variant seen so far."""
-    names = attribute_lang.where(F.col("id_lang") == F.lit(language_id(language)).cast("bigint")).select(
-        "id_attribute", "name"
-    )
+def variant_name_updates(
+    links: DataFrame,
+    attribute_lang: DataFrame,
+    language: str | int = FEED_LANGUAGE,
+    languages: DataFrame | None = None,
+) -> DataFrame:
+    """Streaming aggregate: ``id_product_attribute``, ``name`` per variant seen so far.
+
+    ``languages`` is the shop's language table, if it has one.
+    """
+    names = attribute_lang.where(F.col("id_lang") == language_key(language, languages)).select("id_attribute", "name")
     looked_up = links.select("id_product_attribute", "id_attribute").join(
         broadcast_if_small(names), "id_attribute", "left"
     )

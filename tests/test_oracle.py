@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from feedsmith import jobs
-from feedsmith.plans import checks_sql, feed_sql, pricing_sql, products_sql, variants_sql
+from feedsmith.plans import checks_sql, feed_sql, items_sql, pricing_sql, products_sql, variants_sql
 from feedsmith.sources import catalog_sql
 
 from tests.helpers import assert_same_as_sql, data_dir, duck
@@ -35,6 +35,11 @@ CASES = {
     "variant_supplier_prices": (jobs.variant_supplier_prices, pricing_sql.VARIANT_SUPPLIER_PRICES_SQL),
     "nest_supplier_prices": (jobs.nest_supplier_prices, pricing_sql.NEST_SUPPLIER_PRICES_SQL),
     "discount_rows": (jobs.discount_rows, pricing_sql.DISCOUNT_ROWS_SQL),
+    "variant_stock_pick": (jobs.variant_stock_pick, items_sql.VARIANT_STOCK_PICK_SQL),
+    "item_feed": (jobs.item_feed, items_sql.ITEM_FEED_SQL),
+    "item_feed_problems": (jobs.item_feed_problems, items_sql.ITEM_FEED_PROBLEMS_SQL),
+    "item_sale_prices": (jobs.item_sale_prices, items_sql.ITEM_SALE_PRICES_SQL),
+    "item_margins": (jobs.item_margins, items_sql.ITEM_MARGINS_SQL),
     "orphan_child_rows": (jobs.orphan_child_rows, checks_sql.ORPHAN_CHILD_ROWS_SQL),
     "repeated_bridge_pairs": (jobs.repeated_bridge_pairs, checks_sql.REPEATED_BRIDGE_PAIRS_SQL),
     "xml_forbidden_characters": (jobs.xml_forbidden_characters, checks_sql.XML_FORBIDDEN_CHARACTERS_SQL),

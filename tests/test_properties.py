@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from feedsmith.plans.feed import feed_basic, feed_extended
-from feedsmith.plans.products import product_rows_by_language, product_rows
+from feedsmith.plans.products import product_rows, product_rows_by_language, product_text_pick
 from feedsmith.sources.catalog import load_catalog
 
 from tests.helpers import canonical, data_dir
@@ -38,5 +38,13 @@ def test_partitioning_does_not_change_the_feed(catalog):
 
 
 def test_languages_agree_with_the_default_pick(catalog):
-    by_language = product_rows_by_language(catalog)
-    assert by_language.select("product_id").distinct().count() <= product_rows(catalog).count()
+    """A product whose first text and first category text share a language has the same row there."""
+    by_language = {(r.product_id, r.id_lang): r for r in product_rows_by_language(catalog).collect()}
+    text = {r.product_id: r.id_lang for r in product_text_pick(catalog).collect()}
+    first = catalog.category_lang.groupBy("id_category").min("id_lang").toDF("id_category_default", "id_lang")
+    category = {r.id_product: r.id_lang for r in catalog.product.join(first, "id_category_default").collect()}
+    same = [r for r in product_rows(catalog).collect() if text[r.product_id] == category[r.product_id]]
+    assert same
+    for row in same:
+        other = by_language[row.product_id, text[row.product_id]].asDict()
+        assert {k: other[k] for k in row.asDict()} == row.asDict()
