@@ -155,7 +155,7 @@ class Aligner:
         in_a = np.flatnonzero(ends_b[same] == ends_a) if len(a) else same
         in_b = same[in_a]
         # A text's first tokens begin with a space, so every text ends with a window.
-        anchored = np.append(self.a.spaced[a[in_a[:-1] + 1]] & self.b.spaced[b[in_b[:-1] + 1]], [True] * (len(in_a) > 0))
+        anchored = np.append(self.a.spaced[a[in_a[:-1] + 1]] & self.b.spaced[b[in_b[:-1] + 1]], True)[: len(in_a)]
         cut_a, cut_b = ((4 * np.append([0], x[anchored] + 1)).tolist() for x in (in_a, in_b))
         cuts = zip(cut_a, cut_a[1:], cut_b, cut_b[1:], strict=False)
         asked = [(bytes_a[i:j], bytes_b[k:m]) for i, j, k, m in cuts]
