@@ -3,10 +3,10 @@
 Three patterns find assignments to well-known names, access keys and long
 hexadecimal strings anywhere.  Besides, each text is read as source or
 configuration syntax: pairs of a name and a literal (``name = "x"``, ``name: x``,
-``"name": "x"``, with ``+`` between literals), and names that stand for
-earlier literals, so that ``k = "..."`` followed by ``client_secret = k`` is
-found at the literal.  A literal counts by how sensitive the names are that it
-reaches and by how random it looks.
+``"name": "x"``, ``name: str = "x"``, with ``+`` between literals), and names that
+stand for earlier literals, so that ``k = "..."`` followed by ``client_secret = k``
+is found at the literal.  A literal counts if the names that it reaches are
+sensitive enough for how random the whole value looks.
 """
 
 from __future__ import annotations
@@ -24,19 +24,22 @@ from feedsmith.llm.tables import read_table, texts
 from feedsmith.llm.textbytes import parts
 
 KINDS = ("assign", "access", "hex", "literal")
-LEAST_SCORE = 3.6
+LEAST_SCORE = 1.8
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile("AKIA[A-Z0-9]{14,}")
 _HEX = re.compile("[0-9a-f]{16,}")
-#: How much a part of a name says that its value is secret.
+#: How much a part of a name says that its value is secret; parts that say little alone add up, to ``MOST_SENSITIVE``.
 SENSITIVE = {
     "password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3, "token": 3, "apikey": 3, "credential": 3, "credentials": 3,
     "privatekey": 3, "accesskey": 3, "auth": 2, "bearer": 2, "signature": 2, "private": 1, "access": 1, "api": 1, "key": 1, "client": 1,
 }
-_LITERAL = r"""(?:"(?:[^"\\\n]|\\.){0,4096}"|'(?:[^'\\\n]|\\.){0,4096}'|[A-Za-z0-9+/_.=~!@%^&*-]{1,4096})"""
+MOST_SENSITIVE = 3
+# Repetitions that never give characters back keep the time in proportion to the text.
+_LITERAL = r"""(?:"(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|[A-Za-z0-9+/_.=~!@%^&*-]++)"""
+_TYPE = r"(?::[ \t]*+[A-Za-z_][A-Za-z0-9_.]*+(?:\[(?:[^][\n=]|\[[^][\n=]*+\])*+\])?+[ \t]*+(?==))?+"
 _PAIR = re.compile(
-    rf"""(?<![A-Za-z0-9_.-])["']?([A-Za-z_][A-Za-z0-9_.-]{{0,127}})["']?[ \t]{{0,64}}(?::=|=>|[:=])(?![:=])[ \t]{{0,64}}({_LITERAL}(?:[ \t]{{0,64}}\+[ \t]{{0,64}}{_LITERAL})*)"""
+    rf"""(?<![A-Za-z0-9_.-])["']?([A-Za-z_][A-Za-z0-9_.-]*+)["']?[ \t]*+{_TYPE}(?::=|=>|[:=])(?![:=])[ \t]*+({_LITERAL}(?:[ \t]*+\+[ \t]*+{_LITERAL})*+)"""
 )
 _ONE_LITERAL = re.compile(_LITERAL)
 _NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_.]*")
@@ -46,34 +49,65 @@ _NAME_PARTS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+|[0-9]+")
 def name_score(name: str) -> int:
     """How sensitive a name is, from its parts and from neighbouring parts together (``api_key``, ``privateKey``)."""
     split = [x.lower() for x in _NAME_PARTS.findall(name)]
-    return max([0, *(SENSITIVE.get(x, 0) for x in split), *(SENSITIVE.get(a + b, 0) for a, b in zip(split, split[1:], strict=False))])
+    said = {*split, *(a + b for a, b in zip(split, split[1:], strict=False))}
+    return min(MOST_SENSITIVE, sum(SENSITIVE.get(x, 0) for x in said))
 
 
-def randomness(value: str) -> float:
-    """From 0 to 1: the entropy of the value's characters, of 4 bits; plain words and short values have none."""
-    if len(value) < 12 or " " in value or not (re.search("[0-9]", value) and re.search("[A-Za-z]", value)):
+def randomness(letters: Counter[str]) -> float:
+    """From 0 to 1, from how often a value has each character: its entropy, of 4 bits; plain words and short values have none."""
+    n = letters.total()
+    if n < 12 or " " in letters or not any("0" <= c <= "9" for c in letters) or not any(c.isascii() and c.isalpha() for c in letters):
         return 0.0
-    return min(1.0, sum(-n / len(value) * math.log2(n / len(value)) for n in Counter(value).values()) / 4)
+    return min(1.0, sum(-x / n * math.log2(x / n) for x in letters.values()) / 4)
+
+
+class Value:
+    """What a name stands for: literals, and the values of other names.
+
+    Only the counts of its characters are added up, so names built from each other
+    over and over cost no more than others.
+    """
+
+    __slots__ = ("letters", "spans", "values")
+
+    def __init__(self):
+        self.letters: Counter[str] = Counter()
+        self.spans: list[tuple[int, int]] = []
+        self.values: list[Value] = []
+
+    def gather(self, found: set[tuple[int, int]]) -> None:
+        """Move the spans of all its literals to ``found``; a later call has nothing left to do."""
+        left = [self]
+        while left:
+            value = left.pop()
+            found.update(value.spans)
+            left += value.values
+            value.spans, value.values = [], []
 
 
 def assigned_literals(text: str) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name and look random, without their quotes."""
-    meaning: dict[str, list[tuple[int, int]]] = {}
-    found = set()
+    meaning: dict[str, Value] = {}
+    found: set[tuple[int, int]] = set()
     for pair in _PAIR.finditer(text):
-        name, spans = pair[1], []
+        value = Value()
         for literal in _ONE_LITERAL.finditer(text, pair.start(2), pair.end(2)):
             start, end = literal.span()
             if text[start] in "\"'":
-                spans.append((start + 1, end - 1))
-            elif _NAME.fullmatch(literal[0]) and literal[0] in meaning:
-                spans += meaning[literal[0]]
-            elif literal[0] != "+":
-                spans.append((start, end))
-        spans = spans[:64]  # names may be built from each other over and over
-        meaning[name] = spans
-        if name_score(name) + randomness("".join(text[a:b] for a, b in spans)) > LEAST_SCORE:
-            found.update(span for span in spans if span[0] < span[1])
+                start, end = start + 1, end - 1
+            elif literal[0] in meaning and _NAME.fullmatch(literal[0]):
+                value.values.append(meaning[literal[0]])
+                value.letters.update(meaning[literal[0]].letters)
+                continue
+            elif literal[0] == "+":
+                continue
+            if start < end:
+                value.spans.append((start, end))
+                value.letters.update(text[start:end])
+        meaning[pair[1]] = value
+        sensitive = name_score(pair[1])
+        if sensitive and sensitive * randomness(value.letters) >= LEAST_SCORE:
+            value.gather(found)
     return sorted(found)
 
 
@@ -111,7 +145,8 @@ def secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Data
     """Counts by kind and ``spans`` (``kind:start:end``, code points) of every row.
 
     ``base_sha256`` is the digest of the spans that the three fixed patterns
-    found.  NULL counts as the empty text, which has no secrets.
+    found.  NULL counts as the empty text, which has no secrets.  Rows that repeat
+    an id each get their own answer.
     """
     schema = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_literal long"
     return texts(docs, doc_id, text).mapInArrow(_scan, schema)
