@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -82,10 +83,14 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 def drop_exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without those whose text a document of a larger id repeats; columns stay as they are.
 
+    A row goes by its id and its text, so another text under the same id stays.
     Rows without an id all stay.
     """
-    gone = exact_duplicates(docs, doc_id, text).where("not kept").select(F.col("doc_id").alias("__gone")).distinct()
-    return docs.join(gone, docs[doc_id].cast("long") == F.col("__gone"), "left_anti")
+    dropped = exact_duplicates(docs, doc_id, text).where("not kept")
+    gone = dropped.select(F.col("doc_id").alias("__gone"), F.col("text_sha256").alias("__text")).distinct()
+    lower = F.translate(F.coalesce(docs[text], F.lit("")), ascii_uppercase, ascii_lowercase)
+    same = (docs[doc_id].cast("long") == F.col("__gone")) & (F.sha2(lower, 256) == F.col("__text"))
+    return docs.join(gone, same, "left_anti")
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

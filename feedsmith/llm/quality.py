@@ -3,9 +3,10 @@
 Each rule looks at one figure of a text and votes good, votes bad, or abstains.
 Only the counts of the different vote patterns over all documents are gathered,
 at most 3 ** 7 rows.  Expectation-maximisation on these counts estimates how
-often each rule gives each vote on good and on bad texts, without labels; the
-posterior probability of a good text given its votes is then looked up for
-every document.
+often each rule gives each vote on good and on bad texts, and how many texts are
+good, without labels.  The posterior probability of a good text given its votes
+is then looked up for every document, so a single bad vote of a rule that often
+errs does not drop a text.
 """
 
 from __future__ import annotations
@@ -23,16 +24,16 @@ from feedsmith.llm.textbytes import mix, parts, utf8, windows, words
 LEAST_WORDS = 50
 MOST_REPEATED = 50  # percent of words in repeated windows
 KEEP_FROM = 0.5
-BELIEF = 0.2
-FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_lines")
+BELIEF = 0.05
+FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_lines", "n_marked")
 #: A figure, up to which value it votes good, from which it votes bad, and how often its votes are believed right at first.
 RULES = {
-    "repeated words": (lambda f: f["n_repeat_words"] / f["n_words"], -np.inf, 0.4, 0.9),
-    "repeated lines": (lambda f: f["n_dup_lines"] / f["n_lines"], -np.inf, 0.4, 0.8),
-    "symbols": (lambda f: f["n_symbols"] / f["n_words"], -np.inf, 0.2, 0.9),
-    "capitals": (lambda f: f["n_upper"] / f["word_chars"], -np.inf, 0.3, 0.9),
-    "long words": (lambda f: f["word_chars"] / f["n_words"], -np.inf, 12.0, 0.8),
-    "short words": (lambda f: -f["word_chars"] / f["n_words"], -np.inf, -2.5, 0.8),
+    "repeated words": (lambda f: f["n_repeat_words"] / f["n_words"], 0.02, 0.1, 0.8),
+    "repeated lines": (lambda f: f["n_dup_lines"] / f["n_lines"], 0.0, 0.1, 0.7),
+    "symbols": (lambda f: f["n_symbols"] / f["n_words"], 0.02, 0.2, 0.95),
+    "words with symbols": (lambda f: f["n_marked"] / f["n_words"], 0.02, 0.2, 0.95),
+    "capitals": (lambda f: f["n_upper"] / f["word_chars"], 0.1, 0.3, 0.8),
+    "word length": (lambda f: abs(f["word_chars"] / f["n_words"] - 5.5), 1.5, 2.0, 0.7),
     "length": (lambda f: -f["n_words"], -80.0, -49.0, 0.6),
 }
 _SYMBOL, _UPPER = np.zeros(256, bool), np.zeros(256, bool)
@@ -50,6 +51,7 @@ def figures(column: pa.Array) -> dict[str, np.ndarray]:
     w = words(column)
     n = np.diff(w.first)
     chars = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+    symbols = np.concatenate(([0], np.cumsum(_SYMBOL[data])))
     in_words = np.concatenate(([0], np.cumsum(chars[w.end] - chars[w.start])))
     triples, at = windows(w.hashes(), w.first, 3)
     owner = w.text
@@ -73,12 +75,13 @@ def figures(column: pa.Array) -> dict[str, np.ndarray]:
         "n_repeat_words": _per_text(covered, w.first),
         "n_upper": _per_text(_UPPER[data], bounds),
         "n_lines": lines[1],
+        "n_marked": _per_text(symbols[w.end] > symbols[w.start], w.first),
     }
 
 
 def votes(found: dict[str, np.ndarray]) -> np.ndarray:
     """One number for each text: its votes as digits to the base 3, in the order of ``RULES``; 0 abstains, 1 bad, 2 good."""
-    safe = {k: v.astype(float) if k.startswith("n_dup") else np.maximum(v, 1e-9) for k, v in found.items()}
+    safe = {k: np.maximum(v, 1e-9) if k in ("n_words", "word_chars", "n_lines") else v.astype(float) for k, v in found.items()}
     code = np.zeros(len(found["n_words"]), np.int64)
     for share, good, bad, _ in RULES.values():
         value = np.where(found["n_words"] > 0, share(safe), np.inf)
@@ -99,20 +102,24 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def good_probability(patterns: np.ndarray, counts: np.ndarray, turns: int = 100) -> np.ndarray:
     """The posterior probability of a good text for each vote pattern, by expectation-maximisation.
 
-    Each turn judges the patterns by the rules' accuracies, good and bad texts
-    being as likely beforehand, and then counts how often each rule voted like
-    the judgement.  The first belief goes on to count like ``BELIEF`` times the
-    rule's votes, and no rule is taken to be worse than chance.  A text on which all rules abstain gets one half.
+    Each turn judges the patterns by how often the rules give each vote on good and
+    on bad texts, and then counts that anew by the judgement.  The first belief goes
+    on to count like one text and a share of ``BELIEF`` of all, so that few texts
+    are judged by it.
     """
     digits = patterns[:, None] // 3 ** np.arange(len(RULES))[::-1] % 3
-    good, bad = digits == 2, digits == 1
-    believed = accuracy = np.array([rule[3] for rule in RULES.values()])
-    given = counts @ (good | bad)
+    votes = (digits[:, :, None] == np.arange(3)).astype(float)  # pattern, rule, and abstains, bad or good
+    believed = np.array([rule[3] for rule in RULES.values()])
+    abstains = np.tensordot(counts, votes, 1)[:, 0] / counts.sum()
+    first = [np.stack([abstains, (1 - abstains) * (1 - right), (1 - abstains) * right], axis=1) for right in (believed, 1 - believed)]
+    rates, good = first, 0.5
     for _ in range(turns):
-        odds = np.log(accuracy / (1 - accuracy))
-        p_good = 1 / (1 + np.exp(bad @ odds - good @ odds))
-        right = (counts * p_good) @ good + (counts * (1 - p_good)) @ bad
-        accuracy = np.clip((right + BELIEF * given * believed + believed) / ((1 + BELIEF) * given + 1), 0.55, 0.99)
+        on_good, on_bad = (np.tensordot(votes, np.log(np.maximum(r, 1e-12)), 2) for r in rates)
+        p_good = 1 / (1 + np.exp(np.clip(on_bad - on_good + np.log(1 / good - 1), -700, 700)))
+        weights = counts * p_good, counts * (1 - p_good)
+        known = [1 + BELIEF * w.sum() for w in weights]
+        rates = [(np.tensordot(w, votes, 1) + k * f) / (w.sum() + k) for w, k, f in zip(weights, known, first, strict=True)]
+        good = (weights[0].sum() + 1) / (counts.sum() + 2)
     return p_good
 
 
@@ -127,6 +134,7 @@ def quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Data
 
     Texts under ``LEAST_WORDS`` words, NULL ones among them, and texts with over
     ``MOST_REPEATED`` percent of words in repeated windows fail whatever the votes say.
+    Rows that repeat an id each get their own answer.
     """
     measured = _measured(texts(docs, doc_id, text), "doc_id").drop("text")
     return _judged(measured).select(

@@ -86,3 +86,8 @@ def test_documents_are_repeated_as_planned(spark):
     counts = {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
     assert counts == {i: r.copies for i, r in plan.items() if r.copies}
     assert mixture(docs.limit(0)).count() == 0 and mix_documents(docs.where("text is null")).count() <= 9
+
+
+def test_a_repeated_id_does_not_drop_its_other_text(spark):
+    docs = spark.createDataFrame([(5, "A only here"), (5, "b"), (9, "B"), (None, "b")], "doc_id long, text string")
+    assert sorted((r.doc_id or 0, r.text) for r in drop_exact_duplicates(docs).collect()) == [(0, "b"), (5, "A only here"), (9, "B")]
