@@ -51,7 +51,7 @@ def _split_words(text: bytes) -> list[str]:
     return b" ".join((text if b"<|" in text else text.lower()).split()).decode().split(" ")
 
 
-def _cutter(path: str, most: int):
+def _cutter(path: str, most: int, token_ids: bool):
     end = np.array([END_OF_TEXT], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,17 +60,20 @@ def _cutter(path: str, most: int):
             for part in parts(batch, "text"):
                 split = [_split_words(text) for text in part["text"].cast(pa.binary()).to_pylist()]
                 encoder.learn(set().union(*split))
-                rows = []
+                rows, held = [], []
                 for doc_id, words in zip(part["doc_id"].to_pylist(), split, strict=True):
                     ids = b"".join([*map(encoder.known.__getitem__, words), end])
+                    held += [ids] * token_ids
                     for piece, start in enumerate(range(0, len(ids), 4 * most)):
                         own = ids[start : start + 4 * most]
                         rows.append((doc_id, piece, start // 4, len(own) // 4, zlib.crc32(own)))
                 columns = zip(*rows, strict=True)
                 types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "piece", "start", "length", "ids_crc32"]
-                )
+                found = dict(zip(("doc_id", "piece", "start", "length", "ids_crc32"), map(pa.array, columns, types), strict=True))
+                if token_ids:
+                    bounds = np.cumsum([0, *found["length"].to_numpy()]).astype(np.int32)
+                    found["token_ids"] = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(held), np.int32))
+                yield pa.RecordBatch.from_pydict(found)
 
     return cut
 
@@ -104,29 +107,42 @@ def _packer(capacity: Capacity):
         pieces = pieces.sort_by([("length", "descending"), ("row", "ascending")])
         sequence, offset = best_fit(pieces["length"].to_numpy(), capacity)
         sequence += pieces["part"].to_numpy() * (1 << 32)
-        pieces = pieces.drop_columns(["row", "part"])
+        pieces = pieces.drop_columns(["part"])
         return pieces.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
     return pack
 
 
 def packed(
-    docs: DataFrame, tokenizer: str, capacity: Capacity = Capacity(), doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    tokenizer: str,
+    capacity: Capacity = Capacity(),
+    token_ids: bool = False,
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """One row for each piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, ``sequence_id``, ``offset``.
 
     A document is the ids of its whole text and an end mark, so that NULL and
     empty texts have one token.  Only documents longer than a sequence are cut.
-    Rows that repeat an id are packed as documents of their own.
+    Rows that repeat an id are packed as documents of their own.  ``token_ids`` adds
+    a column of that name with the piece's ids.
+
+    With the default capacity only the tokens can fill a sequence; the limits on
+    pieces and attention cost are there for those who set lower ones.
     """
     if min(capacity.tokens, capacity.pieces, capacity.attention) < 1:
         raise ValueError("a sequence must hold at least one piece")
     most = min(capacity.tokens, int(capacity.attention**0.5))
-    pieces = texts(docs, doc_id, text).mapInArrow(_cutter(tokenizer, most), _PIECE)
+    columns = f"{_PIECE}, token_ids array<int>" if token_ids else _PIECE
+    pieces = texts(docs, doc_id, text).mapInArrow(_cutter(tokenizer, most, token_ids), columns)
     pieces = saved(pieces.withColumn("row", F.monotonically_increasing_id()))
     groups = -(-pieces.count() // GROUP_PIECES) or 1
-    dealt = pieces.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(groups)))
-    return dealt.groupBy("part").applyInArrow(_packer(capacity), f"{_PIECE}, sequence_id long, offset long")
+    dealt = pieces.drop("token_ids").withColumn("part", F.pmod(F.xxhash64("row"), F.lit(groups)))
+    places = dealt.groupBy("part").applyInArrow(_packer(capacity), f"{_PIECE}, row long, sequence_id long, offset long")
+    if token_ids:  # they are shuffled once, without passing through the packing
+        places = places.join(pieces.select("row", "token_ids"), "row")
+    return places.drop("row")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import zlib
+
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -39,6 +42,8 @@ def test_whole_run_packs_documents(spark, folder):
     spark.createDataFrame(rows, DOCUMENTS).write.parquet(f"{folder}/tables/documents.parquet")
     packed = corpus_pipeline.run(spark, f"{folder}/tables").toPandas()
     assert set(packed.doc_id) <= set(range(40)) and len(packed) >= 35
+    for piece in packed.itertuples():
+        assert len(piece.token_ids) == piece.length and zlib.crc32(np.array(piece.token_ids, "<u4").tobytes()) == piece.ids_crc32
     for _, pieces in packed.groupby("sequence_id"):
         pieces = pieces.sort_values("offset")
         assert (pieces.offset.to_numpy()[1:] == pieces.length.cumsum().to_numpy()[:-1]).all() and pieces.length.sum() <= 4096
