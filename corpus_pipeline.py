@@ -1,6 +1,8 @@
 """A training corpus from raw documents: filter by quality, drop exact and near copies, mix the sources, pack into sequences.
 
-Each stage reads what the one before it wrote.  Run it with ``run(spark, folder)``.
+Each stage reads what the one before it wrote.  The last one writes the token ids
+of every piece with its sequence and its place there, which is what a trainer
+reads.  Run it with ``run(spark, folder)``.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ def source_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def packing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return packed(docs, tokenizer_path(TOKENIZER))
+    return packed(docs, tokenizer_path(TOKENIZER), token_ids=True)
 
 
 STAGES = [
