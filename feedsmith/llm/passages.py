@@ -1,10 +1,11 @@
-"""Passages that several documents share, from a sparse suffix array over words.
-
-Of all suffixes of a text only those at minimisers are kept: the places where
-the hash of the next ``ANCHOR_WORDS`` words is the smallest of all places
-around.  Every passage of ``least_words`` words has such a place, and the same
-one wherever it occurs, so suffixes that start alike there are neighbours in
-sorted order.  Where neighbours come from different documents the match is
+"""Passages that several documents share, from equal stretches of text at places that the text itself selects.
+
+Of all places in a text only minimisers are looked at: those where the hash of the
+next ``ANCHOR_WORDS`` words is the smallest of all places around.  Every passage of
+``least_words`` words has such a place, and the same one wherever it occurs, so
+places with equal hashes are grouped.  (A sorted suffix array would compare
+neighbours only, and a neighbour need not share the longest match to the left.)
+Where a group has different documents the match is
 extended to both sides for as long as ``least_words`` words in a row also occur
 in another document.  Mostly all words that a passage at this place can reach
 are the same in another document, and the match extends over them at once.  Only
