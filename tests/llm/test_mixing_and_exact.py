@@ -3,7 +3,7 @@ import hashlib
 import numpy as np
 import pytest
 
-from feedsmith.llm.exact_dedup import cuts, drop_exact_duplicates, exact_duplicates
+from feedsmith.llm.exact_dedup import cuts, drop_exact_duplicates, exact_duplicates, recipes
 from feedsmith.llm.mixing import mix_documents, mixture
 
 from .helpers import DOCUMENTS, by_id, documents, made_up_words
@@ -30,6 +30,26 @@ def test_chunks_depend_on_content_and_cover_the_text():
     assert len(chunks_a & chunks_b) > 0.8 * len(chunks_a)
 
 
+def test_recipes_name_every_chunk_of_a_text_in_order(spark):
+    table = [*ODD, "something before " + LONG] + ["copy"] * 1500
+    rows, chunks = recipes(documents(spark, table))
+    by_number = {r.chunk: r for r in chunks.collect()}
+    rows = rows.collect()
+    assert len({bytes(r.digest) for r in by_number.values()}) == len(by_number)
+    assert sorted(r.doc_id for r in rows) == list(range(len(table)))
+    uses = dict.fromkeys(by_number, 0)
+    for r in rows:
+        text = (table[r.doc_id] or "").encode().lower()
+        ends = cuts(np.frombuffer(text, np.uint8))
+        expected = [hashlib.sha256(text[a:b]).digest() for a, b in zip([0, *ends], ends)]
+        assert [bytes(by_number[c].digest) for c in r.recipe] == expected
+        for c in r.recipe:
+            uses[c] += 1
+    assert uses == {c: r.n for c, r in by_number.items()}
+    long, longer = (set(next(r.recipe for r in rows if r.doc_id == i)) for i in (7, len(ODD)))
+    assert len(long & longer) > 0.8 * len(long)
+
+
 def test_exact_duplicates_leave_with_other_columns_untouched(spark):
     docs = documents(spark, ODD).selectExpr("*", "1 as keep_id", "2 as kept")
     left = drop_exact_duplicates(docs)
