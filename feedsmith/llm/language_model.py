@@ -1,39 +1,46 @@
 """Scoring texts with a hashed maximum-entropy language model and with smoothed word frequencies.
 
-Tokens are words (A-Z lower-cased) and an end for each text.  The most frequent
-words are symbols of their own, dealt into classes; all others share the last
-symbol.  The model gives the class of the next symbol and then the symbol in
-its class by two softmaxes, whose features are the hashed word before, the one
-two before, and both together.  A word behind the shared symbol gets its part
-of that symbol's probability by its smoothed frequency, so that probabilities
-add up to one over all words, an unseen one included.
-
-Each training document is used once, in ``ROUNDS`` rounds: every task updates
-its own copy of the weights, and the changes are averaged by tokens.
+Tokens are words (A-Z lower-cased) and an end for each text.  Every word belongs
+to one of ``CLASSES`` by its hash.  The model gives the class of the next word,
+and then the word in its class:
+
+* Classes: a softmax over features that are the hashed word before, the one two
+  before, and both together.  Its weights are learned by gradient steps: every
+  task updates its own copy, and the changes are averaged by how often each
+  feature occurred.  Each training document is used once, in one of ``ROUNDS`` rounds.
+* Words of a class: smoothed frequency, raised by a weight for each frequent pair
+  of words.  Pairs are counted over all training documents.  A word's weight after
+  another makes its probability the pair's share, less ``DISCOUNT``, plus its part
+  of what the pairs leave over, so each class adds up to one, with an unseen word in it.
+
+Word counts of the whole corpus stay in a table that grows with it.  What every task
+holds is bounded by ``FREQUENT_WORDS``, ``pairs`` and ``2 ** FEATURE_BITS``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsmith.llm.tables import read_table, remainder, saved, texts
 from feedsmith.llm.textbytes import mix, multipliers, parts, words
 
 FOLDS, HELD_OUT = 7, 2
-WIDTH = 32  # classes, and symbols in a class
-SYMBOLS = WIDTH * WIDTH
-CLASS_BITS, MEMBER_BITS = 13, 14
-ROUNDS, BATCH, RATE = 2, 8192, 0.5
+CLASSES = 32
+FEATURE_BITS = 16
+ROUNDS, BATCH, RATE = 2, 4096, 0.5
 MOST = 60  # scores are kept within this, so that their exponentials are finite
-FREQUENT_SHARE = 1 << 17  # words with at least this part of all tokens are looked up in every task
+WORD_BITS = 17
+FREQUENT_WORDS = (1 << WORD_BITS) - 1  # the words, at most, that are looked up in every task
+PAIRS = 1 << 19
+DISCOUNT = 0.7
 BLOCK = 128
+MERGED_KEYS = 1 << 21
 END = np.uint64(0x5EED)
 _FACTORS = multipliers(4, 11)
 
@@ -44,59 +51,92 @@ def tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(w.hashes(), w.first[1:], END), w.first + np.arange(len(w.first))
 
 
-def _contexts(token: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Three hashed features for each token; the tokens before a text's first count as ends."""
+def _before(token: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The token before each; before a text's first it is an end."""
     one = np.concatenate(([END], token[:-1]))[: len(token)]
+    one[first[:-1]] = END
+    return one
+
+
+def classes(token: np.ndarray) -> np.ndarray:
+    return (token & np.uint64(CLASSES - 1)).astype(np.int64)
+
+
+def _contexts(token: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The rows of three hashed features for each token; the tokens before a text's first count as ends."""
+    one = _before(token, first)
     two = np.concatenate(([END, END], token[:-2]))[: len(token)]
-    one[first[:-1]] = two[first[:-1]] = END
+    two[first[:-1]] = END
     second = first[:-1] + 1
     two[second[second < first[1:]]] = END
-    return np.stack([mix(one * _FACTORS[0]), mix(two * _FACTORS[1]), mix(one * _FACTORS[2] + two * _FACTORS[3])])
+    features = [one * _FACTORS[0], two * _FACTORS[1], one * _FACTORS[2] + two * _FACTORS[3]]
+    return np.stack([(mix(f) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64) for f in features])
+
+
+@dataclass
+class ClassModel:
+    """A softmax over classes: ``bias`` of each, and ``weights`` of each hashed feature."""
+
+    bias: np.ndarray
+    weights: np.ndarray
+
+    def probabilities(self, rows: np.ndarray) -> np.ndarray:
+        z = self.weights.take(rows[0], axis=0)
+        z += self.weights.take(rows[1], axis=0)
+        z += self.weights.take(rows[2], axis=0)
+        z += self.bias
+        np.exp(np.clip(z, -MOST, MOST, out=z), out=z)
+        z /= (z @ np.ones(CLASSES, np.float32))[:, None]
+        return z
+
+    def update(self, rows: np.ndarray, right: np.ndarray, seen: np.ndarray) -> None:
+        """One gradient step on the log-likelihood of a batch; steps shrink as a feature is ``seen`` more often."""
+        step = -self.probabilities(rows)
+        step[np.arange(len(right)), right] += 1
+        now = np.bincount(rows.ravel(), minlength=len(seen))
+        seen += now
+        rate = (RATE / np.sqrt((seen + 1.0) * np.maximum(now, 1))).astype(np.float32)
+        pair = np.arange(CLASSES // 2)
+        pairs = self.weights.reshape(-1).view(np.complex64)  # two weights are added at a time
+        for feature in rows:
+            own = step * rate.take(feature)[:, None]
+            np.add.at(pairs, (feature[:, None] * (CLASSES // 2) + pair).ravel(), own.reshape(-1).view(np.complex64))
 
 
 @dataclass
 class Model:
-    """``words``: hashes of the words with a symbol, sorted; ``symbol``: their symbols; then biases and weights."""
+    """What every task needs to score texts; keys are sorted, and logarithms are to base 10.
+
+    ``words`` and ``counts``: hashes of frequent words and one more than their counts in
+    training.  ``class_size``: what these add up to in each class, over all words and an
+    unseen one.  ``groups`` and ``left_over``: a word with the class after it, and the log of
+    the share there that no pair takes.  ``pairs`` and ``pair_weight``: pairs of words and their weights.
+    """
 
     words: np.ndarray
-    symbol: np.ndarray
-    class_bias: np.ndarray
-    member_bias: np.ndarray
-    class_weights: np.ndarray
-    member_weights: np.ndarray
-
-    def symbols(self, token: np.ndarray) -> np.ndarray:
-        return _looked_up(token, self.words, self.symbol, SYMBOLS - 1)
-
-    def _outputs(self, context: np.ndarray, group: np.ndarray):
-        """For classes, then for symbols of a class: unscaled probabilities, their sums, the weights and the features' rows."""
-        of_class = (context >> np.uint64(64 - CLASS_BITS)).astype(np.int64)
-        of_member = ((context >> np.uint64(20)).astype(np.int64) + group * 0x9E3B) & (1 << MEMBER_BITS) - 1
-        for bias, weights, rows in ((self.class_bias, self.class_weights, of_class), (self.member_bias[group], self.member_weights, of_member)):
-            z = weights.take(rows[0], axis=0)
-            z += weights.take(rows[1], axis=0)
-            z += weights.take(rows[2], axis=0)
-            z += bias
-            z = np.exp(np.clip(z, -MOST, MOST, out=z), out=z)
-            yield z, z @ np.ones(WIDTH, np.float32), weights, rows
-
-    def log10(self, context: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-        """The log10 probability of each symbol in its context."""
-        row, group, member = np.arange(len(symbol)), symbol % WIDTH, symbol // WIDTH
-        (of_class, all_classes, *_), (of_member, all_members, *_) = self._outputs(context, group)
-        return np.log10(of_class[row, group].astype(float) / all_classes) + np.log10(of_member[row, member].astype(float) / all_members)
-
-    def update(self, context: np.ndarray, symbol: np.ndarray) -> None:
-        """One gradient step on the mean log-likelihood of a batch, each feature's step by how often it occurs."""
-        row, pair = np.arange(len(symbol)), np.arange(WIDTH // 2)
-        for (z, total, weights, rows), right in zip(self._outputs(context, symbol % WIDTH), (symbol % WIDTH, symbol // WIDTH), strict=True):
-            z /= -total[:, None]
-            z[row, right] += 1
-            rate = np.float32(RATE) / (np.bincount(rows.ravel(), minlength=len(weights)) + 50).astype(np.float32)
-            pairs = weights.reshape(-1).view(np.complex64)  # two weights are added at a time
-            for feature in rows:
-                step = z * rate.take(feature)[:, None]
-                np.add.at(pairs, (feature[:, None] * (WIDTH // 2) + pair).ravel(), step.reshape(-1).view(np.complex64))
+    counts: np.ndarray
+    class_size: np.ndarray
+    by_class: ClassModel
+    groups: np.ndarray
+    left_over: np.ndarray
+    pairs: np.ndarray
+    pair_weight: np.ndarray
+
+    def log10(self, token: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """The log10 probability of each token after those before it, but for the count of a word that is not frequent."""
+        rows, group = _contexts(token, first), classes(token)
+        by_class = [
+            self.by_class.probabilities(rows[:, i : i + BATCH])[np.arange(len(group[i : i + BATCH])), group[i : i + BATCH]]
+            for i in range(0, len(token), BATCH)
+        ]
+        after, pair = _pair_keys(self.words, token, first)
+        return (
+            np.log10(np.concatenate(by_class).astype(float))
+            - np.log10(self.class_size)[group]
+            + _looked_up(after, self.groups, self.left_over, 0.0)
+            + _looked_up(pair, self.pairs, self.pair_weight, 0.0)
+            + np.log10(_looked_up(token, self.words, self.counts, 1.0))
+        )
 
 
 def _looked_up(token: np.ndarray, keys: np.ndarray, values: np.ndarray, other) -> np.ndarray:
@@ -107,114 +147,166 @@ def _looked_up(token: np.ndarray, keys: np.ndarray, values: np.ndarray, other) -
     return np.where(keys[at] == token, values[at], other)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct tokens and their counts, merged over several parts at a time."""
-    waiting: list[tuple[np.ndarray, np.ndarray]] = []
+def _pair_keys(frequent: np.ndarray, token: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two keys for each token: the word before with the token's class, and with the token; -1 without a frequent word.
+
+    A key is the word before, the class, and the token's place among frequent words from 1, or 0.
+    """
+    place = _looked_up(token, frequent, np.arange(1, len(frequent) + 1), 0)
+    end = int(_looked_up(np.array([END]), frequent, np.arange(1, len(frequent) + 1), 0)[0])
+    before = np.concatenate(([end], place[:-1]))[: len(token)]
+    before[first[:-1]] = end
+    after = (before * CLASSES + classes(token)) << WORD_BITS
+    return np.where(before > 0, after, -1), np.where((before > 0) & (place > 0), after + place, -1)
+
+
+def _counter(keys: Callable[[pa.Array], np.ndarray]):
+    """Counts the distinct ``keys`` of texts, merged over several parts at a time."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def merged() -> pa.RecordBatch:
+            key, place = np.unique(np.concatenate([k for k, _ in waiting]), return_inverse=True)
+            n = np.bincount(place, np.concatenate([n for _, n in waiting])).astype(np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], ["token", "n"])
+
+        for batch in batches:
+            for part in parts(batch, "text"):
+                waiting.append(np.unique(keys(part["text"]), return_counts=True))
+                if sum(len(k) for k, _ in waiting) > MERGED_KEYS:
+                    yield merged()
+                    waiting = []
+        if waiting:
+            yield merged()
 
-    def merged() -> pa.RecordBatch:
-        token, place = np.unique(np.concatenate([t for t, _ in waiting]), return_inverse=True)
-        n = np.bincount(place, np.concatenate([n for _, n in waiting])).astype(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(n)], ["token", "n"])
+    return count
 
-    for batch in batches:
-        for part in parts(batch, "text"):
-            waiting.append(np.unique(tokens(part["text"])[0], return_counts=True))
-            if sum(len(t) for t, _ in waiting) > 1 << 20:
-                yield merged()
-                waiting = []
-    if waiting:
-        yield merged()
 
+def _counts(training: DataFrame, keys: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    counted = training.select("text").mapInArrow(_counter(keys), "token long, n long")
+    return saved(counted.groupBy("token").agg(F.sum("n").alias("n")))
 
-def _trainer(model: Model):
+
+def _most_frequent(counted: DataFrame, most: int) -> Column:
+    """Whether ``n`` is among the highest, for at most ``most`` rows; counts that differ by less than a tenth go together."""
+    step = F.floor(F.log2("n") * 8)
+    least, rows = float("inf"), 0
+    for r in counted.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("rows"), F.min("n").alias("n")).orderBy(F.desc("step")).collect():
+        rows += r.rows
+        if rows > most:
+            break
+        least = r.n
+    return F.col("n") >= least
+
+
+def _trainer(model: ClassModel):
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = [model.class_weights.copy(), model.member_weights.copy()]
-        local = Model(model.words, model.symbol, model.class_bias, model.member_bias, *own)
-        seen = 0
+        own = ClassModel(model.bias, model.weights.copy())
+        seen = np.zeros(len(model.weights), np.int64)
         for batch in batches:
             for part in parts(batch, "text"):
                 token, first = tokens(part["text"])
-                context, symbol = _contexts(token, first), local.symbols(token)
+                rows, right = _contexts(token, first), classes(token)
                 for i in range(0, len(token), BATCH):
-                    local.update(context[:, i : i + BATCH], symbol[i : i + BATCH])
-                seen += len(token)
-        if seen:
-            change = np.concatenate([own[0] - model.class_weights, own[1] - model.member_weights]).astype("<f2")
-            blocks = [change[i : i + BLOCK].tobytes() for i in range(0, len(change), BLOCK)]
-            n = len(blocks)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(n), pa.int32()), pa.array([float(seen)] * n), pa.array(blocks, pa.binary())], ["block", "tokens", "change"]
-            )
+                    own.update(rows[:, i : i + BATCH], right[i : i + BATCH], seen)
+        change = (own.weights - model.weights).astype("<f2")
+        blocks = [i for i in range(0, len(change), BLOCK) if seen[i : i + BLOCK].any()]
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(blocks, pa.int32()),
+                pa.array([seen[i : i + BLOCK].astype("<f4").tobytes() for i in blocks], pa.binary()),
+                pa.array([change[i : i + BLOCK].tobytes() for i in blocks], pa.binary()),
+            ],
+            ["block", "seen", "change"],
+        )
 
     return train
 
 
 def _average(rows: pa.Table) -> pa.Table:
-    """One row for a block: the changes averaged by tokens."""
-    weight = rows["tokens"].to_numpy()
-    total = sum(w * np.frombuffer(c, "<f2").astype(float) for w, c in zip(weight, rows["change"].to_pylist(), strict=True))
-    change = (total / weight.sum()).astype("<f2").tobytes()
-    return pa.table({"block": rows["block"][:1], "tokens": [weight.sum()], "change": pa.array([change], pa.binary())})
-
-
-def train(training: DataFrame, vocabulary: DataFrame) -> Model:
-    """The model learned from ``doc_id`` and ``text``; only its symbols and averaged weights reach the driver."""
-    top = vocabulary.orderBy(F.desc("n"), "token").limit(SYMBOLS - 1).toPandas()
-    total = int(vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
-    counts = np.ones(SYMBOLS)
-    counts[: len(top)] += top["n"].to_numpy(float)
-    counts[-1] += total - top["n"].sum()
-    of_class = counts.reshape(WIDTH, WIDTH).sum(axis=0)
-    token = top["token"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(token)
-    sizes = (1 << CLASS_BITS, 1 << MEMBER_BITS)
-    model = Model(
-        token[order],
-        order,
-        np.log(of_class / of_class.sum()).astype(np.float32),
-        np.log(counts.reshape(WIDTH, WIDTH) / of_class).T.astype(np.float32),
-        *(np.zeros((n, WIDTH), np.float32) for n in sizes),
-    )
-    schema = "block int, tokens double, change binary"
+    """One row for a block: each feature's changes, averaged by how often it was seen."""
+    seen, total = np.zeros(BLOCK), np.zeros((BLOCK, CLASSES))
+    for n, change in zip(rows["seen"], rows["change"], strict=True):
+        n = np.frombuffer(n.as_py(), "<f4").astype(float)
+        seen += n
+        total += n[:, None] * np.frombuffer(change.as_py(), "<f2").reshape(BLOCK, CLASSES)
+    change = (total / np.maximum(seen, 1)[:, None]).astype("<f2").tobytes()
+    seen = seen.astype("<f4").tobytes()
+    return pa.table({"block": rows["block"][:1], "seen": pa.array([seen], pa.binary()), "change": pa.array([change], pa.binary())})
+
+
+def train_classes(training: DataFrame, class_counts: np.ndarray) -> ClassModel:
+    """The softmax over classes learned from ``text``; only averaged weights reach the driver."""
+    bias = np.log((class_counts + 1) / (class_counts + 1).sum()).astype(np.float32)
+    model = ClassModel(bias, np.zeros((1 << FEATURE_BITS, CLASSES), np.float32))
+    schema = "block int, seen binary, change binary"
     for turn in range(ROUNDS):
         own = training.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn).select("text")
         changes = own.mapInArrow(_trainer(model), schema).withColumn("heap", F.spark_partition_id() % 64)
         changes = changes.groupBy("heap", "block").applyInArrow(_average, schema).groupBy("block").applyInArrow(_average, schema)
         for r in changes.collect():  # as many rows as the model has blocks
-            start = r.block * BLOCK
-            rows, start = (model.class_weights, start) if start < sizes[0] else (model.member_weights, start - sizes[0])
-            rows[start : start + BLOCK] += np.frombuffer(r.change, "<f2").reshape(-1, WIDTH)
+            model.weights[r.block : r.block + BLOCK] += np.frombuffer(r.change, "<f2").reshape(BLOCK, CLASSES)
     return model
 
 
-def _scorer(model: Model, frequent: np.ndarray, counts: np.ndarray):
-    """Scores of each text as far as frequent words go, and its other words with how often each occurs."""
-    logs = np.log10(counts + 1.0)
+def _pair_weights(training: DataFrame, words: np.ndarray, share: np.ndarray, most: int):
+    """``groups``, ``left_over``, ``pairs`` and ``pair_weight`` of a model; ``share`` is each frequent word's part of its class."""
+
+    def keys(column: pa.Array) -> np.ndarray:
+        found = np.concatenate(_pair_keys(words, *tokens(column)))
+        return found[found >= 0]
+
+    counted = _counts(training, keys)
+    group = F.shiftright("token", WORD_BITS).alias("group")
+    is_pair = F.col("token").bitwiseAND(F.lit((1 << WORD_BITS) - 1)) > 0
+    pairs = counted.where(is_pair)
+    pairs = pairs.where(_most_frequent(pairs, most))
+    taken = pairs.groupBy(group).agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
+    groups = counted.where(~is_pair).select(group, F.col("n").alias("total")).join(taken, "group").orderBy("group").toPandas()
+    pairs = pairs.orderBy("token").toPandas()
+    key, total = groups["group"].to_numpy(np.int64), groups["total"].to_numpy(float)
+    left_over = 1 - groups["taken"].to_numpy(float) / total
+    pair = pairs["token"].to_numpy(np.int64)
+    at = np.searchsorted(key, pair >> WORD_BITS)
+    own = (pairs["n"].to_numpy(float) - DISCOUNT) / total[at]
+    usual = left_over[at] * share[(pair & (1 << WORD_BITS) - 1) - 1]
+    return key << WORD_BITS, np.log10(left_over), pair, np.log10(1 + own / usual)
+
+
+def train(training: DataFrame, vocabulary: DataFrame, is_frequent: Column, pairs: int = PAIRS) -> Model:
+    """The model learned from ``text``; ``vocabulary`` has each ``token`` of it and its count ``n``."""
+    counts, sizes = np.zeros(CLASSES), np.ones(CLASSES)
+    for r in vocabulary.groupBy(F.col("token").bitwiseAND(F.lit(CLASSES - 1)).alias("c")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect():
+        counts[r.c] = r.n
+        sizes[r.c] += r.n + r.v
+    frequent = vocabulary.where(is_frequent).toPandas()
+    words = frequent["token"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(words)
+    words, count = words[order], frequent["n"].to_numpy(float)[order] + 1
+    weights = _pair_weights(training, words, count / sizes[classes(words)], pairs)
+    return Model(words, count, sizes, train_classes(training, counts), *weights)
+
+
+def _scorer(model: Model):
+    """Scores of each text as far as frequent words go, and its other words."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in parts(batch, "text"):
                 token, first = tokens(part["text"])
-                symbol = model.symbols(token)
-                context = _contexts(token, first)
-                model_log = np.concatenate(
-                    [model.log10(context[:, i : i + BATCH], symbol[i : i + BATCH]) for i in range(0, len(token), BATCH)]
-                )
-                log = _looked_up(token, frequent, logs, -1.0)
-                shared = symbol == SYMBOLS - 1
-                sums = [np.add.reduceat(x, first[:-1]) for x in (model_log, np.maximum(log, 0), np.maximum(log, 0) * shared, shared, log > 0)]
-                rare = np.flatnonzero(log < 0)
+                count = _looked_up(token, model.words, model.counts, 0.0)
+                sums = [np.add.reduceat(x, first[:-1]) for x in (model.log10(token, first), np.log10(np.maximum(count, 1)), (count > 0).astype(np.int64))]
+                rare = np.flatnonzero(count == 0)
                 lists = np.searchsorted(rare, first).astype(np.int32)
                 yield pa.RecordBatch.from_pydict(
                     {
                         "doc_id": part["doc_id"],
                         "held_out": part["held_out"],
                         "n_tokens": pa.array(np.diff(first)),
-                        "symbol_log": pa.array(sums[0]),
+                        "model_log": pa.array(sums[0]),
                         "log_count": pa.array(sums[1]),
-                        "shared_log_count": pa.array(sums[2]),
-                        "n_shared": pa.array(sums[3].astype(np.int64)),
-                        "n_known": pa.array(sums[4].astype(np.int64)),
+                        "n_known": pa.array(sums[2]),
                         "rare": pa.ListArray.from_arrays(lists, pa.array(token[rare].view(np.int64))),
                     }
                 )
@@ -222,34 +314,26 @@ def _scorer(model: Model, frequent: np.ndarray, counts: np.ndarray):
     return score
 
 
-def language_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def language_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", pairs: int = PAIRS) -> DataFrame:
     """``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` of every row.
 
     One document in ``FOLDS`` is held out and not learned from.  Scores are
     log10 probabilities: ``base_score`` by word frequencies with one added to
-    each count, ``score`` by the model.  NULL counts as the empty text, which is one end.
+    each count, ``score`` by the model, with at most ``pairs`` pairs of words.  NULL
+    counts as the empty text, which is one end.  A repeated row is learned from, and scored, each time.
     """
     docs = texts(docs, doc_id, text).withColumn("held_out", remainder("doc_id", FOLDS) == HELD_OUT)
     training = docs.where("not held_out")
-    vocabulary = saved(training.select("text").mapInArrow(_count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")))
+    vocabulary = _counts(training, lambda column: tokens(column)[0])
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    model = train(training, vocabulary)
-    is_frequent = F.col("n") >= total / FREQUENT_SHARE  # true of at most FREQUENT_SHARE words
-    frequent = vocabulary.where(is_frequent).toPandas() if total else pd.DataFrame({"token": [], "n": []})
-    keys = frequent["token"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    schema = (
-        "doc_id long, held_out boolean, n_tokens long, symbol_log double, log_count double, shared_log_count double,"
-        " n_shared long, n_known long, rare array<long>"
-    )
-    scored = docs.mapInArrow(_scorer(model, keys[order], frequent["n"].to_numpy(float)[order]), schema)
-    scored = saved(scored.withColumn("row", F.monotonically_increasing_id()))
+    is_frequent = _most_frequent(vocabulary, FREQUENT_WORDS)
+    model = train(training, vocabulary, is_frequent, pairs)
+    schema = "doc_id long, held_out boolean, n_tokens long, model_log double, log_count double, n_known long, rare array<long>"
+    scored = saved(docs.mapInArrow(_scorer(model), schema).withColumn("row", F.monotonically_increasing_id()))
     rare = scored.select("row", F.explode("rare").alias("token")).join(vocabulary.where(~is_frequent), "token")
     rare = rare.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("rare_log"), F.count(F.lit(1)).alias("rare_known"))
     rare_log, rare_known = F.coalesce("rare_log", F.lit(0.0)), F.coalesce("rare_known", F.lit(0))
-    with_symbol = min(distinct, SYMBOLS - 1)
-    shared_total = total - int(vocabulary.orderBy(F.desc("n"), "token").limit(SYMBOLS - 1).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
-    base, within = float(np.log10(total + distinct + 1)), float(np.log10(shared_total + distinct - with_symbol + 1))
+    base = float(np.log10(total + distinct + 1))
     return scored.join(rare, "row", "left").select(
         "doc_id",
         "held_out",
@@ -257,7 +341,7 @@ def language_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         (F.col("n_known") + rare_known).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("log_count") + rare_log - F.col("n_tokens") * base).alias("base_score"),
-        (F.col("symbol_log") + F.col("shared_log_count") + rare_log - F.col("n_shared") * within).alias("score"),
+        (F.col("model_log") + rare_log).alias("score"),
     )
 
 

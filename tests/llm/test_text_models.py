@@ -3,8 +3,11 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 
-from feedsmith.llm.language_model import language_scores
+from pyspark.sql import functions as F
+
+from feedsmith.llm.language_model import CLASSES, classes, language_scores, tokens, train
 from feedsmith.llm.passages import shared_passages
 from feedsmith.llm.quality import drop_low_quality, quality
 from feedsmith.llm.secret_scan import find_secrets, secrets
@@ -42,6 +45,35 @@ def test_word_frequencies_and_model_probabilities(spark):
     assert language_scores(documents(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_probabilities_of_the_next_word_add_up_to_one(spark):
+    words = made_up_words(200, 31)
+    lines = np.random.default_rng(5).zipf(1.3, (200, 30)) % 200
+    training = documents(spark, [" ".join(words[i] for i in line) for line in lines])
+    known = {w for line in lines for w in (words[i] for i in line)}
+    counts = {}
+    for line in lines:
+        for t in tokens(pa.array([" ".join(words[i] for i in line)]))[0]:
+            counts[int(t.view(np.int64))] = counts.get(int(t.view(np.int64)), 0) + 1
+    vocabulary = spark.createDataFrame(list(counts.items()), "token long, n long")
+    unseen = {}
+    for i in range(2000):  # one unseen word in each class
+        unseen.setdefault(int(classes(tokens(pa.array([f"unseen{i}"]))[0])[0]), f"unseen{i}")
+    assert len(unseen) == CLASSES
+    for most in (50, 1 << 19):
+        model = train(training, vocabulary, F.lit(True), most)
+        assert 0 < len(model.pairs) and (most > 50 or len(model.pairs) <= 50)
+        for before in (words[1], words[2], "another"):
+            texts = [before, *(f"{before} {w}" for w in sorted(known | set(unseen.values())))]
+            token, first = tokens(pa.array(texts))
+            assert math.isclose(sum(10 ** model.log10(token, first)[first[:-1] + 1]), 1, rel_tol=1e-5)
+
+
+def test_held_out_texts_are_likelier_than_by_word_frequencies(spark, test_data_dir):
+    scores = language_scores(read_table(spark, f"{test_data_dir}/sf0.1", "documents")).where("held_out")
+    base, model = scores.agg(F.sum("base_score"), F.sum("score")).first()
+    assert model > 0.9 * base
+
+
 def test_shared_passages_are_found_to_the_word(spark):
     passage = made_up_words(70, 5)
     texts = [
