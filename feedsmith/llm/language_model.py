@@ -39,7 +39,7 @@ WORD_BITS = 17
 FREQUENT_WORDS = (1 << WORD_BITS) - 1  # the words, at most, that are looked up in every task
 PAIRS = 1 << 19
 DISCOUNT = 0.7
-BLOCK = 128
+BLOCK = 4096  # features whose changes travel in one row
 MERGED_KEYS = 1 << 21
 END = np.uint64(0x5EED)
 _FACTORS = multipliers(4, 11)
@@ -263,13 +263,13 @@ def _pair_weights(training: DataFrame, words: np.ndarray, share: np.ndarray, mos
     pairs = counted.where(is_pair)
     pairs = pairs.where(_most_frequent(pairs, most))
     taken = pairs.groupBy(group).agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
-    groups = counted.where(~is_pair).select(group, F.col("n").alias("total")).join(taken, "group").orderBy("group").toPandas()
-    pairs = pairs.orderBy("token").toPandas()
-    key, total = groups["group"].to_numpy(np.int64), groups["total"].to_numpy(float)
-    left_over = 1 - groups["taken"].to_numpy(float) / total
-    pair = pairs["token"].to_numpy(np.int64)
+    groups = counted.where(~is_pair).select(group, F.col("n").alias("total")).join(taken, "group").orderBy("group").toArrow()
+    pairs = pairs.orderBy("token").toArrow()
+    key, total = groups["group"].to_numpy(), groups["total"].to_numpy()
+    left_over = 1 - groups["taken"].to_numpy() / total
+    pair = pairs["token"].to_numpy()
     at = np.searchsorted(key, pair >> WORD_BITS)
-    own = (pairs["n"].to_numpy(float) - DISCOUNT) / total[at]
+    own = (pairs["n"].to_numpy() - DISCOUNT) / total[at]
     usual = left_over[at] * share[(pair & (1 << WORD_BITS) - 1) - 1]
     return key << WORD_BITS, np.log10(left_over), pair, np.log10(1 + own / usual)
 
@@ -280,10 +280,10 @@ def train(training: DataFrame, vocabulary: DataFrame, is_frequent: Column, pairs
     for r in vocabulary.groupBy(F.col("token").bitwiseAND(F.lit(CLASSES - 1)).alias("c")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("v")).collect():
         counts[r.c] = r.n
         sizes[r.c] += r.n + r.v
-    frequent = vocabulary.where(is_frequent).toPandas()
-    words = frequent["token"].to_numpy(np.int64).view(np.uint64)
+    frequent = vocabulary.where(is_frequent).toArrow()
+    words = frequent["token"].to_numpy().view(np.uint64)
     order = np.argsort(words)
-    words, count = words[order], frequent["n"].to_numpy(float)[order] + 1
+    words, count = words[order], frequent["n"].to_numpy()[order] + 1.0
     weights = _pair_weights(training, words, count / sizes[classes(words)], pairs)
     return Model(words, count, sizes, train_classes(training, counts), *weights)
 
