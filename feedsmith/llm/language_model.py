@@ -41,6 +41,7 @@ PAIRS = 1 << 19
 DISCOUNT = 0.7
 BLOCK = 4096  # features whose changes travel in one row
 MERGED_KEYS = 1 << 21
+TASK_TOKENS = 1 << 22  # tasks learn from about so many tokens each, as every one sends its changes to the whole model
 END = np.uint64(0x5EED)
 _FACTORS = multipliers(4, 11)
 
@@ -327,7 +328,8 @@ def language_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     vocabulary = _counts(training, lambda column: tokens(column)[0])
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     is_frequent = _most_frequent(vocabulary, FREQUENT_WORDS)
-    model = train(training, vocabulary, is_frequent, pairs)
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, int(total) // TASK_TOKENS)
+    model = train(training.coalesce(tasks), vocabulary, is_frequent, pairs)
     schema = "doc_id long, held_out boolean, n_tokens long, model_log double, log_count double, n_known long, rare array<long>"
     scored = saved(docs.mapInArrow(_scorer(model), schema).withColumn("row", F.monotonically_increasing_id()))
     rare = scored.select("row", F.explode("rare").alias("token")).join(vocabulary.where(~is_frequent), "token")
