@@ -1,10 +1,8 @@
 """Alignment of two tokenizers' tokens by the bytes that they stand for.
 
 Every text is tokenized whole by a byte-level BPE (A) and a SentencePiece model
-(B).  Where tokens of both end at the same byte and both next tokens begin with a
-space, the text is cut into windows of token ids.  Few windows are new: their
-alignment is remembered by their ids.  In a window, the bytes at which tokens of
-both end cut it into groups, and all tokens of a group are linked.
+(B).  The bytes at which tokens of both end cut it into groups, and all tokens of a
+group are linked.  Many texts are aligned at once, as arrays of token ids.
 
 A text's distinct links leave the workers with their numbers.  How many documents
 hold each link is counted over the whole corpus, and looked up for every text.
@@ -16,8 +14,9 @@ import hashlib
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +30,8 @@ from feedsmith.llm.tokenizing import PieceEncoder, split_at_spaces, tokenizer_pa
 from feedsmith.operators.joins import broadcast_if_small
 
 TOKENIZER_A, TOKENIZER_B = "byte_bpe_50k.json", "piece_bpe_32k.model"
-MOST_REMEMBERED = 300_000  # pieces of text, and windows
+MOST_REMEMBERED = 700_000  # pieces of text
+_SHOWN = 8  # a separator and the digits of an id, at most
 _FIGURES = ("n_a", "n_b", "n_groups", "n_links")
 _SCHEMA = f"doc_id long, {', '.join(f'{x} long' for x in _FIGURES)}, groups_sha256 string, links array<long>, times array<int>"
 _SPACE_MARK = "▁"
@@ -58,12 +58,13 @@ def cut(text: str) -> list[str]:
 
 
 class Vocabulary:
-    """The bytes of every id: how many there are, and whether a space comes first."""
+    """The bytes of every id, and the id in decimal digits behind a place for a separator."""
 
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
         self.length = np.array([len(t) for t in tokens])
-        self.spaced = np.array([t.startswith(b" ") for t in tokens])
+        self.bits = len(tokens).bit_length()
+        self.shown = np.array([f" {i}" for i in range(len(tokens))], f"S{_SHOWN}").view(np.uint8).reshape(-1, _SHOWN)
 
     def joined(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -73,8 +74,19 @@ def _packed(ids: Iterable[int]) -> bytes:
     return array("i", ids).tobytes()
 
 
+@dataclass
+class Groups:
+    """The tokens between the bytes at which tokens of both end: where each group starts, how many it has, and its text."""
+
+    start_a: np.ndarray
+    start_b: np.ndarray
+    size_a: np.ndarray
+    size_b: np.ndarray
+    text: np.ndarray
+
+
 class Aligner:
-    """Both tokenizers, and the windows aligned so far."""
+    """Both tokenizers, and the pieces of text tokenized so far."""
 
     def __init__(self, path_a: str, path_b: str):
         self.encoder_a = PieceEncoder(path_a, _packed, prefix=" ")
@@ -85,16 +97,8 @@ class Aligner:
         self.a = Vocabulary([bytes(letters[c] for c in name) for name in names])
         self.encoder_b = SentencePieceProcessor(model_file=path_b)
         self.b = Vocabulary([piece_bytes(self.encoder_b.id_to_piece(i)) for i in range(self.encoder_b.get_piece_size())])
-        self.bytes_a, self.bytes_b = self.a.length.tolist(), self.b.length.tolist()
         self.known_b: dict[str, bytes] = {}
         self.odd: set[str] = set()  # pieces of text whose tokens have other bytes
-        self.forget()
-
-    def forget(self) -> None:
-        self.windows: dict[tuple[bytes, bytes], int] = {}
-        self.shown: list[str] = []
-        self.pair_number: dict[int, int] = {}
-        self.pairs, self.starts = array("q"), array("q", [0])
 
     def learn(self, pieces: set[str]) -> None:
         """Tokenize the pieces that are new; neither tokenizer joins characters across the space before a piece."""
@@ -113,74 +117,54 @@ class Aligner:
             return b"", b""
         return tuple(b"".join(map(known.__getitem__, pieces)) for known in (self.encoder_a.known, self.known_b))
 
-    def groups(self, a: list[int], b: list[int]) -> list[tuple[list[int], list[int]]]:
-        """The ids between the bytes at which tokens of both end; both lists stand for the same bytes."""
-        found, ahead, ids_b = [], 0, iter(b)
-        x, y = [], []
-        for i in a:  # ``ahead``: how many bytes more A has than B
-            x.append(i)
-            ahead += self.bytes_a[i]
-            while ahead > 0:
-                y.append(j := next(ids_b))
-                ahead -= self.bytes_b[j]
-            if not ahead:
-                found.append((x, y))
-                x, y = [], []
-        return found
-
-    def number(self, window: tuple[bytes, bytes]) -> int:
-        """The place of a window among the aligned ones, which it joins if it is new."""
-        if window in self.windows:
-            return self.windows[window]
-        groups = self.groups(*(array("i", x).tolist() for x in window))
-        self.shown.append(";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups))
-        number = self.pair_number
-        self.pairs.extend(number.setdefault(i << 32 | j, len(number)) for x, y in groups for i in x for j in y)
-        self.starts.append(len(self.pairs))
-        self.windows[window] = len(self.windows)
-        return len(self.windows) - 1
+    def groups(self, a: np.ndarray, b: np.ndarray, text_ends: np.ndarray) -> Groups:
+        """The groups of all texts; both tokenizers' ids of a text stand for the same bytes, so its end is one of theirs."""
+        ends_a, ends_b = self.a.length[a].cumsum(), self.b.length[b].cumsum()
+        same = np.searchsorted(ends_b, ends_a)
+        last_a = np.flatnonzero(ends_b[same] == ends_a) if len(a) else same
+        starts = [np.append([0], last + 1) for last in (last_a, same[last_a])]
+        return Groups(*(x[:-1] for x in starts), *map(np.diff, starts), np.searchsorted(text_ends, last_a, "right"))
+
+    def links(self, a: np.ndarray, b: np.ndarray, groups: Groups) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, the link, and how often it occurs there, for each text's distinct links in order."""
+        many = groups.size_a * groups.size_b
+        group = np.repeat(np.arange(len(many)), many)
+        in_a, in_b = np.divmod(np.arange(len(group)) - np.repeat(many.cumsum() - many, many), groups.size_b[group])
+        ids_a, ids_b = a[groups.start_a[group] + in_a].astype(np.int64), b[groups.start_b[group] + in_b]
+        held = (groups.text[group] << self.a.bits | ids_a) << self.b.bits | ids_b
+        held, times = np.unique(held, return_counts=True)
+        texts_and_a, ids_b = held >> self.b.bits, held & (1 << self.b.bits) - 1
+        return texts_and_a >> self.a.bits, (texts_and_a & (1 << self.a.bits) - 1) << 32 | ids_b, times
+
+    def digests(self, a: np.ndarray, b: np.ndarray, groups: Groups, text_ends: np.ndarray) -> list[str]:
+        """The digest of each text's groups; ``text_ends`` counts the tokens of both."""
+        at_a = np.arange(len(a)) + np.repeat(groups.start_b, groups.size_a)
+        at_b = np.arange(len(b)) + np.repeat(groups.start_a + groups.size_a, groups.size_b)
+        shown = np.empty((len(a) + len(b), _SHOWN), np.uint8)
+        shown[at_a], shown[at_b] = self.a.shown[a], self.b.shown[b]
+        shown[:, 0] = ord(",")
+        shown[at_a[groups.start_a], 0], shown[at_b[groups.start_b], 0] = ord(";"), ord("|")
+        used = shown != 0
+        ends = np.append([0], np.count_nonzero(used, axis=1).cumsum())[np.append([0], text_ends)].tolist()
+        written = shown[used]
+        return [hashlib.sha256(written[i + 1 : j]).hexdigest() if i < j else "" for i, j in pairwise(ends)]
 
     def align(self, column: list[str]) -> dict[str, pa.Array]:
         """The figures, groups and links of each text."""
-        if len(self.windows) > MOST_REMEMBERED:
-            self.forget()
         pieces = [cut(text) for text in column]
         self.learn(set(chain.from_iterable(pieces)))
         tokens = [self.tokens(p) for p in pieces]
-        bytes_a, bytes_b = (b"".join(x) for x in zip(*tokens, strict=True))
-        a, b = np.frombuffer(bytes_a, np.int32), np.frombuffer(bytes_b, np.int32)
+        a, b = (np.frombuffer(b"".join(x), np.int32) for x in zip(*tokens, strict=True))
         many_a, many_b = (np.array([len(t[i]) // 4 for t in tokens]) for i in (0, 1))
-        ends_a, ends_b = self.a.length[a].cumsum(), self.b.length[b].cumsum()
-        same = np.searchsorted(ends_b, ends_a)
-        in_a = np.flatnonzero(ends_b[same] == ends_a) if len(a) else same
-        in_b = same[in_a]
-        # A text's first tokens begin with a space, so every text ends with a window.
-        anchored = np.append(self.a.spaced[a[in_a[:-1] + 1]] & self.b.spaced[b[in_b[:-1] + 1]], True)[: len(in_a)]
-        cut_a, cut_b = ((4 * np.append([0], x[anchored] + 1)).tolist() for x in (in_a, in_b))
-        cuts = zip(cut_a, cut_a[1:], cut_b, cut_b[1:], strict=False)
-        asked = [(bytes_a[i:j], bytes_b[k:m]) for i, j, k, m in cuts]
-        found = list(map(self.windows.get, asked))
-        windows = np.array([self.number(w) if i is None else i for i, w in zip(found, asked, strict=True)], np.int64)
-
-        text_ends = many_a.cumsum()
-        owner = np.searchsorted(text_ends, in_a[anchored], "right")
-        n_groups = np.bincount(np.searchsorted(text_ends, in_a, "right"), minlength=len(column))
-        starts = np.array(self.starts)
-        size = starts[windows + 1] - starts[windows]
-        at = np.repeat(starts[windows] - (size.cumsum() - size), size) + np.arange(size.sum())
-        held = np.repeat(owner << 32, size) | np.array(self.pairs)[at]
-        distinct, times = np.unique(held, return_counts=True)
-        links = np.fromiter(self.pair_number, np.int64, len(self.pair_number))[distinct & 0xFFFFFFFF]
-        bounds = np.searchsorted(distinct >> 32, np.arange(len(column) + 1)).astype(np.int32)
-        first = np.searchsorted(owner, np.arange(len(column) + 1)).tolist()
-        shown = list(map(self.shown.__getitem__, windows.tolist()))
-        digests = [hashlib.sha256(";".join(shown[i:j]).encode()).hexdigest() if i < j else "" for i, j in zip(first, first[1:], strict=False)]
+        groups = self.groups(a, b, many_a.cumsum())
+        text, links, times = self.links(a, b, groups)
+        bounds = np.searchsorted(text, np.arange(len(column) + 1)).astype(np.int32)
         return {
             "n_a": pa.array(many_a),
             "n_b": pa.array(many_b),
-            "n_groups": pa.array(n_groups),
-            "n_links": pa.array(np.bincount(owner, size, len(column)).astype(np.int64)),
-            "groups_sha256": pa.array(digests, pa.string()),
+            "n_groups": pa.array(np.bincount(groups.text, minlength=len(column))),
+            "n_links": pa.array(np.bincount(groups.text, groups.size_a * groups.size_b, len(column)).astype(np.int64)),
+            "groups_sha256": pa.array(self.digests(a, b, groups, (many_a + many_b).cumsum()), pa.string()),
             "links": pa.ListArray.from_arrays(bounds, links),
             "times": pa.ListArray.from_arrays(bounds, times.astype(np.int32)),
         }

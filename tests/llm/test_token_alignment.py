@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import sys
 from collections import Counter, defaultdict
 from itertools import accumulate
 
@@ -10,7 +11,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from feedsmith.llm.token_alignment import TOKENIZER_A, TOKENIZER_B, byte_letters, piece_bytes, token_alignment
+from feedsmith.llm.token_alignment import TOKENIZER_A, TOKENIZER_B, Aligner, byte_letters, cut, piece_bytes, token_alignment
 from feedsmith.llm.tokenizing import tokenizer_path
 from tests.llm.helpers import by_id, documents, made_up_words
 
@@ -66,3 +67,14 @@ def test_alignment_equals_plain_use_of_the_libraries(spark):
 def test_without_tokens(spark, texts):
     rows = token_alignment(documents(spark, texts), tokenizer_path(TOKENIZER_A), tokenizer_path(TOKENIZER_B)).collect()
     assert [tuple(r) for r in rows] == [(i, 0, 0, 0, 0, 0, 0, "") for i in range(len(texts))]
+
+
+def test_new_words_are_aligned_together():
+    aligner, text, calls = Aligner(tokenizer_path(TOKENIZER_A), tokenizer_path(TOKENIZER_B)), " ".join(made_up_words(4000, 2)), []
+    aligner.learn(set(cut(text)))
+    sys.setprofile(lambda frame, event, _: calls.append(frame.f_code.co_name) if event == "call" else None)
+    try:
+        aligner.align([text])
+    finally:
+        sys.setprofile(None)
+    assert len(calls) < 1000
