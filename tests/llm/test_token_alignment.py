@@ -71,6 +71,7 @@ def test_without_tokens(spark, texts):
 
 def test_new_words_are_aligned_together():
     aligner, text, calls = Aligner(tokenizer_path(TOKENIZER_A), tokenizer_path(TOKENIZER_B)), " ".join(made_up_words(4000, 2)), []
+    aligner.align(["once"])  # what a first call imports does not count
     aligner.learn(set(cut(text)))
     sys.setprofile(lambda frame, event, _: calls.append(frame.f_code.co_name) if event == "call" else None)
     try:
