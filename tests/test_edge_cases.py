@@ -143,6 +143,24 @@ def test_supplier_prices_of_unknown_suppliers_or_variants_are_not_listed(spark):
     assert {r.id_product_supplier for r in pricing.variant_supplier_prices(cat).collect()} == {1, 3, 4, 5, 6, 7}
 
 
+def test_variants_stored_twice_each_keep_their_name_and_prices(spark):
+    rows = merged(complete(1), complete(2))
+    rows["product_attribute"] = [
+        dict(id_product_attribute=10, id_product=pid, price=D(price), unit_price_impact=D(0))
+        for pid, price in [(1, 1), (1, 2), (2, 3)]
+    ]
+    rows["product_attribute_combination"] = [dict(id_product_attribute=10, id_attribute=1)]
+    rows["attribute_lang"] = [dict(id_attribute=1, id_lang=2, name="M")]
+    rows["supplier"] = [dict(id_supplier=1, name="S1")]
+    rows["product_supplier"] = [
+        dict(id_product_supplier=1, id_product=1, id_product_attribute=10, id_supplier=1, product_supplier_price_te=D(2))
+    ]
+    feed = {r.product_id: r.variants for r in feed_extended(make_catalog(spark, **rows)).collect()}
+    assert {pid: sorted(v.price for v in vs) for pid, vs in feed.items()} == {1: [D(1), D(2)], 2: [D(3)]}
+    for v in feed[1] + feed[2]:
+        assert v.name == "M" and [s.product_supplier_price_te for s in v.supplier_prices] == [D(2)]
+
+
 def test_images_repeat_and_links(spark):
     rows = merged(complete(1, slug=None))
     rows["product_attribute"] = [dict(id_product_attribute=10, id_product=1, price=D(0), unit_price_impact=D(0),
