@@ -4,10 +4,12 @@ Tokens are words (A-Z lower-cased) and an end for each text.  Every word belongs
 to one of ``CLASSES`` by its hash.  The model gives the class of the next word,
 and then the word in its class:
 
-* Classes: a softmax over features that are the hashed word before, the one two
-  before, and both together.  Its weights are learned by gradient steps: every
-  task updates its own copy, and the changes are averaged by how often each
-  feature occurred.  Each training document is used once, in one of ``ROUNDS`` rounds.
+* Classes: the mean of two probabilities.  One is a softmax over features that are
+  the hashed word before, the one two before, and both together.  Its weights are
+  learned by gradient steps: every task updates its own copy, and the changes are
+  averaged by how often each feature occurred.  Each training document is used once,
+  in one of ``ROUNDS`` rounds.  The other is the share of the class among all words
+  counted after the word before, smoothed; it is the same for any number of tasks.
 * Words of a class: smoothed frequency, raised by a weight for each frequent pair
   of words.  Pairs are counted over all training documents.  A word's weight after
   another makes its probability the pair's share, less ``DISCOUNT``, plus its part
@@ -110,8 +112,10 @@ class Model:
 
     ``words`` and ``counts``: hashes of frequent words and one more than their counts in
     training.  ``class_size``: what these add up to in each class, over all words and an
-    unseen one.  ``groups`` and ``left_over``: a word with the class after it, and the log of
-    the share there that no pair takes.  ``pairs`` and ``pair_weight``: pairs of words and their weights.
+    unseen one.  ``groups``: a word with the class after it.  ``left_over`` is the log of the
+    share there that no pair takes, and ``group_share`` the part of all that follows the word;
+    their last values stand for other groups.  ``unshared``: what no group takes after each
+    frequent word, from 1; 0 is any other word.  ``pairs`` and ``pair_weight``: pairs of words and their weights.
     """
 
     words: np.ndarray
@@ -120,6 +124,8 @@ class Model:
     by_class: ClassModel
     groups: np.ndarray
     left_over: np.ndarray
+    group_share: np.ndarray
+    unshared: np.ndarray
     pairs: np.ndarray
     pair_weight: np.ndarray
 
@@ -131,10 +137,13 @@ class Model:
             for i in range(0, len(token), BATCH)
         ]
         after, pair = _pair_keys(self.words, token, first)
+        at = _looked_up(after, self.groups, np.arange(len(self.groups)), len(self.groups))
+        before = np.maximum(after // (CLASSES << WORD_BITS), 0)
+        by_count = self.group_share[at] + self.unshared[before] * np.exp(self.by_class.bias)[group]
         return (
-            np.log10(np.concatenate(by_class).astype(float))
+            np.log10((np.concatenate(by_class) + by_count) / 2)
             - np.log10(self.class_size)[group]
-            + _looked_up(after, self.groups, self.left_over, 0.0)
+            + self.left_over[at]
             + _looked_up(pair, self.pairs, self.pair_weight, 0.0)
             + np.log10(_looked_up(token, self.words, self.counts, 1.0))
         )
@@ -251,8 +260,11 @@ def train_classes(training: DataFrame, class_counts: np.ndarray) -> ClassModel:
     return model
 
 
-def _pair_weights(training: DataFrame, words: np.ndarray, share: np.ndarray, most: int):
-    """``groups``, ``left_over``, ``pairs`` and ``pair_weight`` of a model; ``share`` is each frequent word's part of its class."""
+def _pair_weights(training: DataFrame, words: np.ndarray, count: np.ndarray, share: np.ndarray, most: int):
+    """The fields of a model from ``groups`` on; ``count`` is each frequent word's, and ``share`` its part of its class.
+
+    Groups are those of the pairs, and at most ``most`` others.
+    """
 
     def keys(column: pa.Array) -> np.ndarray:
         found = np.concatenate(_pair_keys(words, *tokens(column)))
@@ -264,15 +276,20 @@ def _pair_weights(training: DataFrame, words: np.ndarray, share: np.ndarray, mos
     pairs = counted.where(is_pair)
     pairs = pairs.where(_most_frequent(pairs, most))
     taken = pairs.groupBy(group).agg(F.sum(F.col("n") - DISCOUNT).alias("taken"))
-    groups = counted.where(~is_pair).select(group, F.col("n").alias("total")).join(taken, "group").orderBy("group").toArrow()
-    pairs = pairs.orderBy("token").toArrow()
+    groups = counted.where(~is_pair)
+    groups = groups.select(group, F.col("n").alias("total"), _most_frequent(groups, most).alias("often")).join(taken, "group", "left")
+    groups = groups.where("often or taken is not null").select("group", "total", F.coalesce("taken", F.lit(0.0)).alias("taken"))
+    groups, pairs = groups.orderBy("group").toArrow(), pairs.orderBy("token").toArrow()
     key, total = groups["group"].to_numpy(), groups["total"].to_numpy()
     left_over = 1 - groups["taken"].to_numpy() / total
+    before = key // CLASSES
+    group_share = (total - DISCOUNT) / count[before - 1]
+    unshared = 1 - np.bincount(before, group_share, len(words) + 1)
     pair = pairs["token"].to_numpy()
     at = np.searchsorted(key, pair >> WORD_BITS)
     own = (pairs["n"].to_numpy() - DISCOUNT) / total[at]
     usual = left_over[at] * share[(pair & (1 << WORD_BITS) - 1) - 1]
-    return key << WORD_BITS, np.log10(left_over), pair, np.log10(1 + own / usual)
+    return key << WORD_BITS, np.append(np.log10(left_over), 0), np.append(group_share, 0), unshared, pair, np.log10(1 + own / usual)
 
 
 def train(training: DataFrame, vocabulary: DataFrame, is_frequent: Column, pairs: int = PAIRS) -> Model:
@@ -285,7 +302,7 @@ def train(training: DataFrame, vocabulary: DataFrame, is_frequent: Column, pairs
     words = frequent["token"].to_numpy().view(np.uint64)
     order = np.argsort(words)
     words, count = words[order], frequent["n"].to_numpy()[order] + 1.0
-    weights = _pair_weights(training, words, count / sizes[classes(words)], pairs)
+    weights = _pair_weights(training, words, count - 1, count / sizes[classes(words)], pairs)
     return Model(words, count, sizes, train_classes(training, counts), *weights)
 
 
